@@ -75,9 +75,15 @@ def product_arrival(rasters: DataFrame) -> DataFrame:
     return rasters.groupBy("product").agg(F.min("modified").alias("arrived"))
 
 
-def pick_winners(groups: DataFrame) -> DataFrame:
-    """Among complete groups sharing (tile, band_group, sensing_time), the lowest product name."""
-    w = Window.partitionBy("tile", "band_group", "sensing_time").orderBy("product")
+def pick_winners(groups: DataFrame, order: str = "name") -> DataFrame:
+    """Among complete groups sharing (tile, band_group, sensing_time), the one to store.
+
+    ``order="name"`` keeps the lowest product name (batch conversion);
+    ``order="arrival"`` keeps the group that arrived first, then the lowest name
+    (streaming ingest).
+    """
+    keys = ["product"] if order == "name" else ["arrived", "product"]
+    w = Window.partitionBy("tile", "band_group", "sensing_time").orderBy(*keys)
     return (groups.filter("complete AND tile IS NOT NULL AND sensing_time IS NOT NULL")
             .withColumn("_rank", F.row_number().over(w)).filter("_rank = 1").drop("_rank"))
 
@@ -161,21 +167,28 @@ def read_georef(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root}/_georef")
 
 
-def cube_write(spark: SparkSession, rasters: DataFrame, layout: DataFrame, root: str) -> DataFrame:
-    """Build a new cube at ``root`` from all images and return its time axis."""
+def cube_write(spark: SparkSession, rasters: DataFrame, layout: DataFrame, root: str,
+               order: str = "name", pixel_source=None) -> DataFrame:
+    """Build a new cube at ``root`` from all images and return its time axis.
+
+    The plan (which product fills each time, and its index) is decided on
+    metadata and saved first; then pixels are read once, cut and written.
+    """
     images = R.image_catalog(rasters, layout)
     groups = group_completeness(images, layout)
-    plan = assign_time_index(pick_winners(groups), layout)
+    plan = assign_time_index(pick_winners(groups, order), layout)
     plan_path = f"{root}/_plan"
     plan.write.mode("overwrite").parquet(plan_path)
     plan = spark.read.parquet(plan_path)
     georef_table(images).write.mode("overwrite").parquet(f"{root}/_georef")
-    write_planes(planes_for_plan(rasters, layout, plan), root, mode="append")
+    source = pixel_source(plan) if pixel_source else rasters
+    write_planes(planes_for_plan(source, layout, plan), root, mode="append")
     plan.write.mode("append").parquet(f"{root}/_times")
     return read_times(spark, root)
 
 
-def cube_append(spark: SparkSession, rasters: DataFrame, layout: DataFrame, root: str) -> DataFrame:
+def cube_append(spark: SparkSession, rasters: DataFrame, layout: DataFrame, root: str,
+                order: str = "name", pixel_source=None) -> DataFrame:
     """Append a batch of images to the cube at ``root``, adding only unseen times.
 
     Skips are decided on metadata before any image is read. Stored data always
@@ -187,9 +200,9 @@ def cube_append(spark: SparkSession, rasters: DataFrame, layout: DataFrame, root
     images = R.image_catalog(rasters, layout)
     georef_new = georef_table(images)
     if stored is None:
-        return cube_write(spark, rasters, layout, root)
+        return cube_write(spark, rasters, layout, root, order=order, pixel_source=pixel_source)
     groups = group_completeness(images, layout)
-    winners = pick_winners(groups)
+    winners = pick_winners(groups, order)
     touched = [(r.tile, r.year) for r in winners.select("tile", "year").distinct().collect()]
     # Times with planes on storage but no time-axis row: an interrupted append.
     half = _orphan_times(spark, root, stored, touched)
@@ -206,7 +219,8 @@ def cube_append(spark: SparkSession, rasters: DataFrame, layout: DataFrame, root
         return stored
     existing_keys = read_cube(spark, root, tile_years=touched,
                               columns=["tile", "band_group", "sensing_time", "band", "cy", "cx"])
-    planes = planes_for_plan(rasters, layout, plan)
+    source = pixel_source(plan) if pixel_source else rasters
+    planes = planes_for_plan(source, layout, plan)
     planes = planes.join(existing_keys, ["tile", "band_group", "sensing_time", "band", "cy", "cx"], "left_anti")
     old_geo = read_georef(spark, root)
     georef_new.join(old_geo.select("tile", "year", "band_group"), ["tile", "year", "band_group"], "left_anti") \
@@ -308,3 +322,49 @@ def rechunk(cube: DataFrame, georef: DataFrame, y_chunk: int, x_chunk: int, time
     return (out.withColumnRenamed("_ny", "cy").withColumnRenamed("_nx", "cx")
             .withColumn("ct", (F.col("time_idx") / tc[F.col("band_group")]).cast("int"))
             .drop("_pieces"))
+
+
+# ---------------------------------------------------------------------------
+# Batch planning against a stored cube
+# ---------------------------------------------------------------------------
+
+def split_by_arrival(rasters: DataFrame, cutoff) -> tuple[DataFrame, DataFrame]:
+    """Rasters of products that arrived before ``cutoff`` and of the rest.
+
+    A product arrives at the earliest ``modified`` of its rasters. The split is
+    a semi-join with the (metadata-sized) product list.
+    """
+    arrival = product_arrival(rasters)
+    cut = F.lit(cutoff).cast("timestamp")
+    before = arrival.filter(F.col("arrived") < cut).select("product")
+    after = arrival.filter(F.col("arrived") >= cut).select("product")
+    return (rasters.join(bounded_broadcast(before), "product", "left_semi"),
+            rasters.join(bounded_broadcast(after), "product", "left_semi"))
+
+
+def ingest_plan(rasters: DataFrame, layout: DataFrame, cutoff) -> DataFrame:
+    """Label each batch product and band group ``create``, ``skip`` or ``append``.
+
+    The cube holds what ``cube_write`` stores from products that arrived before
+    ``cutoff``; the batch is the rest. ``skip`` when the cube holds the (tile,
+    group, second) or a batch product with a lower name has it; else ``create``
+    when the cube holds nothing for the (tile, year, group), else ``append``.
+    Decided on metadata only.
+    """
+    arrival = product_arrival(rasters)
+    images = R.image_catalog(rasters, layout).join(arrival, "product")
+    cut = F.lit(cutoff).cast("timestamp")
+    base = images.filter(F.col("arrived") < cut).drop("arrived")
+    batch = images.filter(F.col("arrived") >= cut).filter("tile IS NOT NULL AND sensing_time IS NOT NULL")
+    held = pick_winners(group_completeness(base, layout)).select("tile", "year", "band_group", "sensing_time")
+    held_times = held.select("tile", "band_group", "sensing_time").withColumn("_held", F.lit(True))
+    held_groups = held.select("tile", "year", "band_group").distinct().withColumn("_has", F.lit(True))
+    b = batch.select("product", "band_group", "tile", "year", "sensing_time").distinct()
+    w = Window.partitionBy("tile", "band_group", "sensing_time")
+    b = b.withColumn("_first", F.min("product").over(w))
+    b = b.join(held_times, ["tile", "band_group", "sensing_time"], "left") \
+        .join(held_groups, ["tile", "year", "band_group"], "left")
+    action = (F.when(F.col("_held") | (F.col("product") > F.col("_first")), "skip")
+              .when(F.col("_has").isNull(), "create").otherwise("append"))
+    return b.select("product", "band_group", "tile", "year", "sensing_time",
+                    F.coalesce(action, F.lit("create")).alias("action"))

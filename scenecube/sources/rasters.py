@@ -67,3 +67,22 @@ def band_raster_ingest(rasters: DataFrame, layout: DataFrame) -> DataFrame:
         "row0", "col0", "h", "w", "crs",
         F.col("gt.ulx").alias("ulx"), F.col("gt.xres").alias("xres"),
         F.col("gt.uly").alias("uly"), F.col("gt.yres").alias("yres"), "pixels")
+
+
+def band_stack(planes: DataFrame, layout: DataFrame) -> DataFrame:
+    """Stack the planes of each band group per product and chunk, in declared band order.
+
+    Bands are ordered by ``band_idx``, never by name (``B8A`` precedes ``B11``).
+    A group holds at most a handful of bands, so each output row gathers a
+    small, bounded set of planes.
+    """
+    sizes = F.broadcast(layout.groupBy("band_group").agg(F.count("*").alias("_size")))
+    g = planes.groupBy("product", "band_group", "cy", "cx").agg(
+        F.first("h").alias("h"), F.first("w").alias("w"),
+        F.sort_array(F.collect_list(F.struct("band_idx", "band", "pixels"))).alias("_b"))
+    g = g.join(sizes, "band_group")
+    return g.select("product", "band_group", "cy", "cx",
+                    F.transform("_b", lambda x: x["band"]).alias("bands"),
+                    F.size("_b").cast("int").alias("n_bands"), "h", "w",
+                    F.flatten(F.transform("_b", lambda x: x["pixels"])).alias("pixels"),
+                    (F.size("_b") == F.col("_size")).alias("complete"))

@@ -145,11 +145,22 @@ def planes_for_plan(rasters: DataFrame, layout: DataFrame, plan: DataFrame) -> D
     imgs = rasters.select("product", "band", "height", "width", "pixels").join(lay, "band")
     imgs = imgs.join(bounded_broadcast(plan), ["product", "band_group"])
     planes = R.cut_planes(imgs)
-    planes = planes.repartition(*PARTITION_COLS).dropDuplicates(
+    planes = planes.repartition(write_tasks(rasters.sparkSession), *PARTITION_COLS).dropDuplicates(
         PARTITION_COLS + ["product", "band"])
     return planes.select(*CUBE_COLUMNS)
 
 
+def write_tasks(spark: SparkSession) -> int:
+    """Tasks for a partitioned write: a few per core.
+
+    The count is explicit so adaptive execution does not merge the shuffle
+    into a handful of tasks that would each write hundreds of chunk folders
+    one after another; each folder still gets a single file.
+    """
+    return max(spark.sparkContext.defaultParallelism * 4,
+               int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
+
+
 def write_planes(planes: DataFrame, root: str, mode: str = "append") -> None:
     """Partitioned write of planes, sorted by time and band within each chunk."""
     (planes.sortWithinPartitions(*PARTITION_COLS, "time_idx", "band_idx")

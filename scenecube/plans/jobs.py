@@ -198,14 +198,19 @@ def _now():
 
 
 def sampled_requests(xml: DataFrame, rasters: DataFrame, n: int, size: int, side: int, seed: int = 42) -> DataFrame:
-    """Seeded patches for every tile with a tile document, asked for every year it has images.
+    """Seeded patches for every tile with a tile document, asked for every year it has images."""
+    return sampled_requests_for(M.tile_extent(xml, side), rasters, n, size, side, seed)
+
+
+def sampled_requests_for(tiles: DataFrame, rasters: DataFrame, n: int, size: int, side: int,
+                         seed: int = 42) -> DataFrame:
+    """Seeded patches for ``tiles`` (``tile, x1, y1``), asked for every year the tile has images.
 
     Patch ids number the (tile, year) pairs (a small table: one row per
     tile-year) and the draws within each: ``id = pair * n + k``.
     """
     from pyspark.sql import Window
     from scenecube.functions import names as N
-    tiles = M.tile_extent(xml, side)
     patches = P.sample_patches(tiles, n, seed=seed, size=size, side=side)
     years = rasters.select(N.product_tile("product").alias("tile"),
                            F.year(N.product_sensing_time("product")).alias("year")).distinct() \

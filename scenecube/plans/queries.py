@@ -430,3 +430,39 @@ def safe_to_scene_store(spark, d):
     root = session.work_dir(spark, "scene_store")
     return jobs.safe_to_scene_store(spark, _t(spark, d, "band_rasters"), _t(spark, d, "product_xml"),
                                     _layout(spark, d), root)
+
+
+def sampled_requests(spark, d, n: int = 4, size: int = 180, seed: int = 42):
+    """Seeded patch requests inside the imaged area of every tile, for every year with images.
+
+    The imaged square of a tile is taken from its images (upper-left corner and
+    the smallest extent over band groups), so requests always hit data.
+    """
+    g = _georef(spark, d)
+    ext = g.groupBy("tile").agg(F.min("ulx").alias("x1"), F.max("uly").alias("y1"),
+                                F.min(F.col("width") * F.col("xres")).cast("int").alias("side"))
+    sides = [r.side for r in ext.select("side").distinct().collect()]
+    rasters = _t(spark, d, "band_rasters")
+    parts = []
+    for side in sorted(s for s in sides if s and s >= size):
+        tiles = ext.filter(F.col("side") == side)
+        parts.append(jobs.sampled_requests_for(tiles, rasters, n, size, side, seed))
+    if not parts:
+        return _t(spark, d, "patch_requests").limit(0)
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def patch_series_sampled(spark, d):
+    """Checksums of the patch series of seeded requests inside each tile's imaged area."""
+    return SR.patch_series_checksum(spark, sampled_requests(spark, d), stores.ensure_cube(spark, d),
+                                    _layout(spark, d))
+
+
+def patch_series_archive(spark, d):
+    """The flagship series read from the cube packed into zip archives."""
+    archives = stores.ensure_cube_archives(spark, d)
+    return SR.patch_series_archive(spark, _t(spark, d, "patch_requests"), stores.ensure_cube(spark, d),
+                                   archives, _layout(spark, d))

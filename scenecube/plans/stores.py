@@ -54,3 +54,14 @@ def ensure_scene_store(spark: SparkSession, folder: str) -> str:
         S.scene_store_write(spark, rasters, xml, layout, root, overviews=False)
 
     return _materialise(spark, "scene_store", folder, ["band_rasters", "band_layout", "product_xml"], build)
+
+
+def ensure_cube_archives(spark: SparkSession, folder: str) -> str:
+    """Folder of zip archives packing the cube of ``folder``, one per tile and year."""
+    from scenecube.operators import series
+    cube_root = ensure_cube(spark, folder)
+
+    def build(root):
+        series.pack_cube(spark, cube_root, root).count()
+
+    return _materialise(spark, "cube_archives", folder, ["band_rasters", "band_layout"], build)

@@ -88,7 +88,7 @@ def band_file_resolve(objects: DataFrame, layout: DataFrame, root: str, bands: l
     keys = keys.withColumn("granule", F.nullif(gran, F.lit("")))
     first = keys.filter("granule IS NOT NULL").groupBy("folder").agg(F.min("granule").alias("granule"))
     img = keys.join(first, ["folder", "granule"])
-    img = img.withColumn("_name", F.regexp_extract("_rest", r"^GRANULE/[^/]+/IMG_DATA/(?:.*/)?([^/]+)$", 1))
+    img = img.withColumn("_name", F.regexp_extract("_rest", r"^GRANULE/[^/]+/IMG_DATA/([^/]+)$", 1))
     img = img.filter(F.col("_name").endswith(extension))
     stem = F.expr(f"substring(_name, 1, length(_name) - {len(extension)})")
     lengths = sorted({len(b) for b in bands})

@@ -208,13 +208,10 @@ def search_limit(spark, d, k: int = 1000):
     return SE.search_limit(_t(spark, d, "catalog_items"), None, YEAR_START, YEAR_END, k)
 
 
-def product_manifest(spark, d):
-    """Objects of every catalogued Level-1C item of the sensing span, with destination paths."""
-    dest = session.work_dir(spark, "manifest")
-    found = SE.search_tiles(_t(spark, d, "catalog_items"), None, SEARCH_START, SEARCH_END)
-    j = SE.product_objects(found, _t(spark, d, "storage_objects"))
-    return j.select("item_id", "bucket", "key", "size",
-                    F.concat(F.lit(dest + "/"), F.col("key")).alias("dest_path"))
+def product_manifest(spark, d, tile: str = HOT_TILE, dest: str = SAFE_ROOT):
+    """Objects of the hot tile's Level-1C items over the sensing span, bound for the product mirror."""
+    return SE.product_manifest(_t(spark, d, "catalog_items"), _t(spark, d, "storage_objects"), tile,
+                               SEARCH_START, SEARCH_END, dest)
 
 
 # --------------------------------------------------------------------- runs

@@ -228,7 +228,8 @@ def cube_append(spark: SparkSession, rasters: DataFrame, layout: DataFrame, root
     plan = spark.read.parquet(plan_path)
     if plan.limit(1).count() == 0:
         return stored
-    existing_keys = read_cube(spark, root, tile_years=touched,
+    # Folders of a stopped first append are not on the time axis yet, so all are opened.
+    existing_keys = read_cube(spark, root, tile_years=touched, all_folders=True,
                               columns=["tile", "band_group", "sensing_time", "band", "cy", "cx"])
     source = pixel_source(plan) if pixel_source else rasters
     planes = planes_for_plan(source, layout, plan)

@@ -56,3 +56,25 @@ def delete_own(spark: SparkSession, path: str) -> None:
     fs, p = _fs(spark, path)
     if fs.exists(p):
         fs.delete(p, True)
+
+
+def list_names(spark: SparkSession, folder: str, suffix: str = "") -> list[str]:
+    """Names of the files directly in ``folder`` ending with ``suffix`` (one listing call)."""
+    fs, p = _fs(spark, folder)
+    if not fs.exists(p):
+        return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(p)
+                  if s.isFile() and s.getPath().getName().endswith(suffix))
+
+
+def open_input(path: str):
+    """A seekable binary file for a local path or any URI pyarrow can open (HDFS, S3, ...).
+
+    Used inside tasks, where the JVM's file system is not at hand; ``zipfile``
+    reads archives through it with range reads.
+    """
+    if "://" not in path or path.startswith("file://"):
+        return open(path[len("file://"):] if path.startswith("file://") else path, "rb")
+    from pyarrow import fs as pafs
+    filesystem, inner = pafs.FileSystem.from_uri(path)
+    return filesystem.open_input_file(inner)

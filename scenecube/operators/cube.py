@@ -161,10 +161,16 @@ def write_tasks(spark: SparkSession) -> int:
                int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
 
 
+# Planes per file. A chunk folder holds every time of a year; capping rows per
+# file keeps files near a few hundred MiB for full-size chunks (1 MiB planes)
+# and splits them along time, as time chunks do.
+PLANES_PER_FILE = 256
+
+
 def write_planes(planes: DataFrame, root: str, mode: str = "append") -> None:
     """Partitioned write of planes, sorted by time and band within each chunk."""
     (planes.sortWithinPartitions(*PARTITION_COLS, "time_idx", "band_idx")
-     .write.mode(mode).partitionBy(*PARTITION_COLS).parquet(root))
+     .write.mode(mode).option("maxRecordsPerFile", PLANES_PER_FILE).partitionBy(*PARTITION_COLS).parquet(root))
 
 
 def read_times(spark: SparkSession, root: str) -> DataFrame | None:

@@ -51,13 +51,6 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
-def delete_own(spark: SparkSession, path: str) -> None:
-    """Removes a folder this library created earlier in the same run."""
-    fs, p = _fs(spark, path)
-    if fs.exists(p):
-        fs.delete(p, True)
-
-
 def list_names(spark: SparkSession, folder: str, suffix: str = "") -> list[str]:
     """Names of the files directly in ``folder`` ending with ``suffix`` (one listing call)."""
     fs, p = _fs(spark, folder)

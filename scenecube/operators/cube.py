@@ -181,7 +181,10 @@ def read_times(spark: SparkSession, root: str) -> DataFrame | None:
 
 
 def read_georef(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(f"{root}/_georef")
+    """CRS, transform and image size, one row per (tile, year, band_group)."""
+    g = spark.read.parquet(f"{root}/_georef")
+    first = F.min(F.struct("crs", "ulx", "xres", "uly", "yres", "height", "width"))
+    return g.groupBy("tile", "year", "band_group").agg(first.alias("_g")).select("tile", "year", "band_group", "_g.*")
 
 
 def cube_write(spark: SparkSession, rasters: DataFrame, layout: DataFrame, root: str,
@@ -194,10 +197,11 @@ def cube_write(spark: SparkSession, rasters: DataFrame, layout: DataFrame, root:
     images = R.image_catalog(rasters, layout)
     groups = group_completeness(images, layout)
     plan = assign_time_index(pick_winners(groups, order), layout)
-    plan_path = f"{root}/_plan"
-    plan.write.mode("overwrite").parquet(plan_path)
+    plan_path = f"{root}/_plan_{_stamp()}"
+    plan.write.mode("errorifexists").parquet(plan_path)
     plan = spark.read.parquet(plan_path)
-    georef_table(images).write.mode("overwrite").parquet(f"{root}/_georef")
+    # Appended: a rerun after a stop adds rows equal to those already there.
+    georef_table(images).write.mode("append").parquet(f"{root}/_georef")
     source = pixel_source(plan) if pixel_source else rasters
     write_planes(planes_for_plan(source, layout, plan), root, mode="append")
     plan.write.mode("append").parquet(f"{root}/_times")
@@ -230,7 +234,7 @@ def cube_append(spark: SparkSession, rasters: DataFrame, layout: DataFrame, root
                         ["tile", "band_group", "sensing_time", "product"])
     plan = plan_new.unionByName(resumed.select(*plan_new.columns))
     plan_path = f"{root}/_plan_{_stamp()}"
-    plan.write.mode("overwrite").parquet(plan_path)
+    plan.write.mode("errorifexists").parquet(plan_path)
     plan = spark.read.parquet(plan_path)
     if plan.limit(1).count() == 0:
         return stored

@@ -91,7 +91,7 @@ def run_report(logs: DataFrame) -> DataFrame:
 
 def write_run_documents(report: DataFrame, path: str) -> None:
     """One JSON document per run, in a folder per run id."""
-    report.repartition("run_id").write.mode("overwrite").partitionBy("run_id").json(path)
+    report.repartition("run_id").write.mode("errorifexists").partitionBy("run_id").json(path)
 
 
 def throughput_estimate(measurements: DataFrame, period: float = 259200.0, staging: dict | None = None,

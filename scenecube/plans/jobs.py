@@ -132,7 +132,7 @@ def safe_to_scene_store(spark: SparkSession, rasters: DataFrame, xml: DataFrame,
 def file_size_report(spark: SparkSession, objects: DataFrame, roots, groups, out_dir: str) -> DataFrame:
     """Histogram and mean per root and resolution, saved as Parquet and as an SVG chart."""
     rep = storage.file_size_report(objects, roots, groups)
-    rep.write.mode("overwrite").parquet(f"{out_dir}/file_size_report")
+    rep.write.mode("errorifexists").parquet(f"{out_dir}/file_size_report")
     saved = spark.read.parquet(f"{out_dir}/file_size_report")
     rows = [r.asDict() for r in saved.collect()]  # one row per root and resolution
     fs.write_text(spark, f"{out_dir}/file_size_histogram.svg", storage.histogram_svg(rows))

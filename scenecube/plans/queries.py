@@ -235,7 +235,7 @@ def running_stats(spark, d):
 def run_report(spark, d):
     """Nested report per run, also written as one JSON document per run."""
     rep = RU.run_report(_t(spark, d, "run_logs"))
-    path = session.work_dir(spark, "run_report")
+    path = f"{session.work_dir(spark, 'run_report')}/runs"
     RU.write_run_documents(rep, path)
     return rep
 
@@ -297,9 +297,9 @@ def rechunk(spark, d, y_chunk: int = 24, x_chunk: int = 24, time_factor: int = 2
     layout = _layout(spark, d)
     tc = {g["band_group"]: g["time_chunk"] * time_factor for g in band_groups(layout)}
     out = C.rechunk(C.read_cube(spark, root), C.read_georef(spark, root), y_chunk, x_chunk, tc)
-    dest = session.work_dir(spark, "rechunk")
+    dest = f"{session.work_dir(spark, 'rechunk')}/cube"
     (out.repartition(*C.PARTITION_COLS).sortWithinPartitions(*C.PARTITION_COLS, "time_idx", "band_idx")
-     .write.mode("overwrite").partitionBy(*C.PARTITION_COLS).parquet(dest))
+     .write.mode("errorifexists").partitionBy(*C.PARTITION_COLS).parquet(dest))
     back = C.read_cube(spark, dest)
     return back.select("tile", "sensing_time", "band", "cy", "cx", "band_group", "time_idx", "ct", "row0", "col0",
                        "h", "w", "pixels")

@@ -17,8 +17,12 @@ from scenecube import fs, session
 from scenecube.sources import tables
 
 
+# Changes whenever the stored layout changes, so stores of older code are not reused.
+LAYOUT_VERSION = "2"
+
+
 def _materialise(spark: SparkSession, kind: str, folder: str, inputs, build) -> str:
-    key = tables.fingerprint(folder, inputs)
+    key = f"{tables.fingerprint(folder, inputs)}-v{LAYOUT_VERSION}"
     base = session.stable_dir(spark, kind)
     final = f"{base}/{key}"
     if fs.exists(spark, f"{final}/_COMPLETE"):

@@ -1,8 +1,8 @@
 """Incremental cube ingest as a Structured Streaming query.
 
 Band images land as Parquet files in a folder. Each micro-batch is staged
-under ``<cube>/_arrived/batch=<id>`` (overwritten on a replay, so a replayed
-batch adds nothing), then every time whose group is complete among all
+under ``<cube>/_arrived/batch=<id>`` (a replay stages a second copy, whose
+images the append drops as repeats), then every time whose group is complete among all
 arrived images and not yet stored is appended with :func:`cube_append`, the
 earliest-arriving product winning. The cube's own time axis is the state, so
 there is no watermark: a scene that arrives hundreds of days late is still
@@ -11,6 +11,8 @@ added. Progress is checkpointed, and a restart resumes from the checkpoint.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,13 +23,16 @@ RASTER_SCHEMA = ("path string, product string, band string, crs string, transfor
 
 
 def _arrived(spark: SparkSession, cube_root: str) -> DataFrame:
-    return spark.read.schema(RASTER_SCHEMA + ", batch long").option("basePath", f"{cube_root}/_arrived") \
+    return spark.read.schema(RASTER_SCHEMA + ", batch long, attempt string").option("basePath", f"{cube_root}/_arrived") \
         .parquet(f"{cube_root}/_arrived")
 
 
 def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, layout: DataFrame, cube_root: str) -> None:
     """Stage one micro-batch and append every time it completes."""
-    batch.write.mode("overwrite").parquet(f"{cube_root}/_arrived/batch={batch_id}")
+    # A replayed batch is staged again under a new attempt; repeated images are
+    # dropped by the append, so the replay adds nothing.
+    attempt = uuid.uuid4().hex[:12]
+    batch.write.mode("errorifexists").parquet(f"{cube_root}/_arrived/batch={batch_id}/attempt={attempt}")
     arrived = _arrived(spark, cube_root)
     meta = arrived.drop("pixels")
 

@@ -206,16 +206,16 @@ def sampled_requests_for(tiles: DataFrame, rasters: DataFrame, n: int, size: int
                          seed: int = 42) -> DataFrame:
     """Seeded patches for ``tiles`` (``tile, x1, y1``), asked for every year the tile has images.
 
-    Patch ids number the (tile, year) pairs (a small table: one row per
-    tile-year) and the draws within each: ``id = pair * n + k``.
+    Patch ids combine the tile read as a base-36 number, the year and the draw:
+    ``id = (tile36 * 10000 + year) * n + k``, unique for tile ids of up to six
+    letters and digits, with no ordering over all tile-years.
     """
-    from pyspark.sql import Window
     from scenecube.functions import names as N
     patches = P.sample_patches(tiles, n, seed=seed, size=size, side=side)
     years = rasters.select(N.product_tile("product").alias("tile"),
                            F.year(N.product_sensing_time("product")).alias("year")).distinct() \
         .filter("tile IS NOT NULL AND year IS NOT NULL")
-    years = years.withColumn("_pair", F.row_number().over(Window.orderBy("tile", "year")) - 1)
+    years = years.withColumn("_pair", F.conv(F.upper("tile"), 36, 10).cast("bigint") * 10000 + F.col("year"))
     req = patches.join(years, "tile")
     return req.select((F.col("_pair") * n + F.col("patch_id")).cast("bigint").alias("patch_id"),
                       "tile", "year", "x1", "y1", "x2", "y2")

@@ -16,13 +16,13 @@ from scenecube.operators import runs as RU
 from scenecube.operators import search as SE
 from scenecube.sources import archives as A
 
-# The ten load durations of a published example log and its reported statistics.
+# The ten load durations of an example benchmark log and the statistics it reports.
 EXAMPLE_DURATIONS = [38.28519129753113, 38.561540842056274, 48.16329765319824, 42.332008600234985,
                      38.86043119430542, 38.90768003463745, 34.59686803817749, 28.583977699279785,
                      36.84263896942139, 37.812105655670166]
 
 
-def test_run_stats_reproduce_published_log(spark):
+def test_run_stats_reproduce_example_log(spark):
     rows = [("r", "network", "cog", i + 1, "35VLH", 2024, d) for i, d in enumerate(EXAMPLE_DURATIONS)]
     rows.append(("r", "network", "cog", 0, "35VLH", 2024, 999.0))  # a warm-up that must be dropped
     m = spark.createDataFrame(rows, "run_id string, storage string, format string, repeat int, tile string, "
@@ -37,7 +37,7 @@ def test_run_stats_reproduce_published_log(spark):
     assert last.total == pytest.approx(s.total) and last.std == pytest.approx(s.std)
 
 
-def test_sample_patches_published_draws(spark):
+def test_sample_patches_known_draws(spark):
     tiles = spark.createDataFrame([("35VLH", 300000, 6800040)], "tile string, x1 long, y1 long")
     got = P.sample_patches(tiles, 3, seed=42).orderBy("patch_id").collect()
     assert [(r.i, r.j) for r in got] == [(1740, 615), (1591, 1357), (449, 1593)]

@@ -20,6 +20,7 @@ from scenecube.operators import scene_store as SS
 from scenecube.operators import scenes as S
 from scenecube.operators import search, series, storage, transfer
 from scenecube.operators.common import band_groups, bounded_broadcast
+from scenecube.sources import logs
 from scenecube.sources import metadata as M
 
 
@@ -143,13 +144,7 @@ def file_size_report(spark: SparkSession, objects: DataFrame, roots, groups, out
 # Load benchmark
 # ---------------------------------------------------------------------------
 
-LOG_SCHEMA = T.StructType([
-    T.StructField("run_id", T.StringType()), T.StructField("written_at", T.TimestampType()),
-    T.StructField("tile", T.StringType()), T.StructField("year", T.IntegerType()),
-    T.StructField("results", T.MapType(T.StringType(), T.MapType(T.StringType(), T.StructType([
-        T.StructField("durations", T.ArrayType(T.DoubleType())),
-        T.StructField("band_group_shapes", T.MapType(T.StringType(), T.ArrayType(T.IntegerType())))])))),
-])
+LOG_SCHEMA = logs.LOG_SCHEMA
 
 
 def load_benchmark(spark: SparkSession, requests: DataFrame, loaders: dict, repeats: int = 3,
@@ -164,6 +159,8 @@ def load_benchmark(spark: SparkSession, requests: DataFrame, loaders: dict, repe
     run_id = run_id or f"{int(time.time() * 1000):016d}"
     results: dict = {storage_name: {}}
     rows = []
+    first = requests.select("tile", "year").limit(1).collect()
+    tile, year = (first[0].tile, first[0].year) if first else (None, None)
     for fmt, load in loaders.items():
         load(requests).count()  # warm-up, not logged
         durations = []
@@ -175,13 +172,13 @@ def load_benchmark(spark: SparkSession, requests: DataFrame, loaders: dict, repe
             results[storage_name][fmt] = (list(durations), shapes)
             snapshot = {s: {f: {"durations": d, "band_group_shapes": sh} for f, (d, sh) in v.items()}
                         for s, v in results.items()}
-            rows.append((run_id, _now(), None, None, snapshot))
+            written = _now()
+            rows.append((run_id, written, tile, year, snapshot))
             if log_path:
+                # Rewritten after each repeat, as a run that stops early still leaves its log.
                 fs.write_text(spark, f"{log_path}/{run_id}.json", json.dumps(
-                    {"run_id": run_id, "results": snapshot}, default=str))
-    first = requests.select("tile", "year").limit(1).collect()
-    tile, year = (first[0].tile, first[0].year) if first else (None, None)
-    rows = [(r[0], r[1], tile, year, r[4]) for r in rows]
+                    {"run_id": run_id, "written_at": written.isoformat() + "Z", "tile": tile, "year": year,
+                     "results": snapshot}))
     return spark.createDataFrame(rows, LOG_SCHEMA)
 
 

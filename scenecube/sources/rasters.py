@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from scenecube.functions import arrays, geo, names
 
+RASTER_SCHEMA = ("path string, product string, band string, crs string, transform string, height int, "
+                 "width int, pixels array<int>, modified timestamp")
+
 IMAGE_META = ["path", "product", "band", "crs", "transform", "height", "width", "modified"]
 
 
@@ -86,3 +89,63 @@ def band_stack(planes: DataFrame, layout: DataFrame) -> DataFrame:
                     F.size("_b").cast("int").alias("n_bands"), "h", "w",
                     F.flatten(F.transform("_b", lambda x: x["pixels"])).alias("pixels"),
                     (F.size("_b") == F.col("_size")).alias("complete"))
+
+
+def transform_text(ulx: float, xres: float, uly: float, yres: float) -> str:
+    """The three-row text form of an affine transform without rotation."""
+    return (f"| {xres:.2f}, 0.00, {ulx:.2f}|\n| 0.00,{yres:.2f}, {uly:.2f}|\n| 0.00, 0.00, 1.00|")
+
+
+def read_npy_band(path: str):
+    """Decoder for bands stored as ``.npy`` arrays with a ``<path>.json`` sidecar.
+
+    The sidecar holds ``crs`` and ``transform`` (the six numbers
+    ``[ulx, xres, xrot, uly, yrot, yres]``). Returns ``(array, crs, transform)``.
+    """
+    import json
+
+    import numpy as np
+
+    from scenecube import fs
+    with fs.open_input(path) as f:
+        arr = np.load(f, allow_pickle=False)
+    with fs.open_input(f"{path}.json") as f:
+        meta = json.loads(f.read())
+    ulx, xres, _, uly, _, yres = meta["transform"]
+    return arr, meta["crs"], transform_text(ulx, xres, uly, yres)
+
+
+def decode_band_files(files: DataFrame, decoder=read_npy_band, partitions: int | None = None) -> DataFrame:
+    """Decode band image files (``path, product, band``) into raster rows.
+
+    ``decoder(path)`` returns a 2-D array, the CRS and the transform text; a
+    JPEG 2000 reader can be passed in its place. Each file is decoded once, by
+    one task, and rows with a null path (missing bands) are skipped. The
+    output has the columns of the ``band_rasters`` table, with the file's
+    modification time as ``modified``.
+    """
+    import pyarrow as pa
+
+    arrow = pa.schema([("path", pa.string()), ("product", pa.string()), ("band", pa.string()),
+                       ("crs", pa.string()), ("transform", pa.string()), ("height", pa.int32()),
+                       ("width", pa.int32()), ("pixels", pa.list_(pa.int32())),
+                       ("modified", pa.timestamp("us", tz="UTC"))])
+
+    def run(batches):
+        import datetime as dt
+        import os
+
+        for b in batches:
+            d = b.to_pydict()
+            for path, product, band in zip(d["path"], d["product"], d["band"]):
+                arr, crs, transform = decoder(path)
+                mtime = dt.datetime.fromtimestamp(os.path.getmtime(path), dt.timezone.utc) \
+                    if "://" not in path else None
+                row = {"path": [path], "product": [product], "band": [band], "crs": [crs],
+                       "transform": [transform], "height": [int(arr.shape[0])], "width": [int(arr.shape[1])],
+                       "pixels": [arr.astype("int32").ravel().tolist()], "modified": [mtime]}
+                yield pa.RecordBatch.from_pydict(row, schema=arrow)
+
+    todo = files.filter(F.col("path").isNotNull()).select("path", "product", "band").dropDuplicates(["path"])
+    todo = todo.repartition(partitions, "path") if partitions else todo.repartition("path")
+    return todo.mapInArrow(run, RASTER_SCHEMA)

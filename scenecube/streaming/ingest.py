@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scenecube.operators import cube as C
+from scenecube.sources import rasters as R
 
-RASTER_SCHEMA = ("path string, product string, band string, crs string, transform string, height int, "
-                 "width int, pixels array<int>, modified timestamp")
+RASTER_SCHEMA = R.RASTER_SCHEMA
 
 
 def _arrived(spark: SparkSession, cube_root: str) -> DataFrame:

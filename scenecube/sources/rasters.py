@@ -26,6 +26,31 @@ def with_name_fields(df: DataFrame, product: str = "product") -> DataFrame:
             .withColumn("year", F.year("sensing_time")))
 
 
+def unique_images(rasters: DataFrame) -> DataFrame:
+    """One row per (product, band), choosing among repeated rows without moving pixels.
+
+    Repeated rows of an image are exact copies. When the rows come straight
+    from files, each has a stable identity (file and row position); the
+    copies to drop are found from the metadata columns alone and removed with
+    an anti-join against that small set, so image rows are never shuffled.
+    Otherwise the rows are deduplicated by key, which shuffles them.
+    """
+    from pyspark.errors import AnalysisException
+
+    from scenecube.operators.common import bounded_broadcast
+    try:
+        ident = rasters.withColumn("_f", F.col("_metadata.file_path")).withColumn("_i", F.col("_metadata.row_index"))
+    except AnalysisException:
+        return rasters.dropDuplicates(["product", "band"])
+    meta = ident.select("product", "band", F.struct("_f", "_i").alias("_id"))
+    # Combinable aggregates only: an image with very many copies is not gathered in one task.
+    repeated = (meta.groupBy("product", "band").agg(F.count("*").alias("_n"), F.min("_id").alias("_keep"))
+                .filter("_n > 1"))
+    copies = (meta.join(repeated, ["product", "band"]).filter(F.col("_id") != F.col("_keep"))
+              .select("_id._f", "_id._i"))
+    return ident.join(bounded_broadcast(copies), ["_f", "_i"], "left_anti").drop("_f", "_i")
+
+
 def image_catalog(rasters: DataFrame, layout: DataFrame) -> DataFrame:
     """One row per (product, band) image of a layout band, without pixels.
 
@@ -60,8 +85,7 @@ def cut_planes(images: DataFrame) -> DataFrame:
 def band_raster_ingest(rasters: DataFrame, layout: DataFrame) -> DataFrame:
     """Every decoded band image cut into planes with position, georeference and pixels."""
     lay = F.broadcast(layout.select("band", "band_group", "band_idx", "y_chunk", "x_chunk"))
-    imgs = (rasters.select("product", "band", "crs", "transform", "height", "width", "pixels")
-            .dropDuplicates(["product", "band"])
+    imgs = (unique_images(rasters).select("product", "band", "crs", "transform", "height", "width", "pixels")
             .join(lay, "band"))
     imgs = with_name_fields(imgs).withColumn("gt", geo.parse_transform("transform"))
     planes = cut_planes(imgs)

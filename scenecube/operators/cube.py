@@ -138,15 +138,19 @@ def planes_for_plan(rasters: DataFrame, layout: DataFrame, plan: DataFrame) -> D
 
     The plan is metadata (one row per stored time), joined to the images by a
     broadcast when its size allows, so image rows are not shuffled for it. The
-    one shuffle moves planes to their chunk partition, where repeated raster rows
-    are dropped without a further exchange.
+    one shuffle moves planes to their chunk partition. Repeated raster rows are
+    dropped before cutting when rows come straight from files (by file
+    position), else inside the chunk partitioning, with no further exchange.
     """
     lay = F.broadcast(layout.select("band", "band_group", "band_idx", "y_chunk", "x_chunk"))
-    imgs = rasters.select("product", "band", "height", "width", "pixels").join(lay, "band")
+    unique = R.has_row_identity(rasters)
+    source = R.unique_images(rasters) if unique else rasters
+    imgs = source.select("product", "band", "height", "width", "pixels").join(lay, "band")
     imgs = imgs.join(bounded_broadcast(plan), ["product", "band_group"])
-    planes = R.cut_planes(imgs)
-    planes = planes.repartition(write_tasks(rasters.sparkSession), *PARTITION_COLS).dropDuplicates(
-        PARTITION_COLS + ["product", "band"])
+    planes = R.cut_planes(imgs).repartition(write_tasks(rasters.sparkSession), *PARTITION_COLS)
+    if not unique:
+        # Repeats are dropped inside the chunk partitioning, with no further exchange.
+        planes = planes.dropDuplicates(PARTITION_COLS + ["product", "band"])
     return planes.select(*CUBE_COLUMNS)
 
 

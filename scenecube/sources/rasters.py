@@ -26,6 +26,16 @@ def with_name_fields(df: DataFrame, product: str = "product") -> DataFrame:
             .withColumn("year", F.year("sensing_time")))
 
 
+def has_row_identity(rasters: DataFrame) -> bool:
+    """Whether the rows come straight from files, with a file and row position each."""
+    from pyspark.errors import AnalysisException
+    try:
+        rasters.metadataColumn("_metadata")
+        return True
+    except AnalysisException:
+        return False
+
+
 def unique_images(rasters: DataFrame) -> DataFrame:
     """One row per (product, band), choosing among repeated rows without moving pixels.
 
@@ -35,13 +45,11 @@ def unique_images(rasters: DataFrame) -> DataFrame:
     an anti-join against that small set, so image rows are never shuffled.
     Otherwise the rows are deduplicated by key, which shuffles them.
     """
-    from pyspark.errors import AnalysisException
-
     from scenecube.operators.common import bounded_broadcast
-    try:
-        ident = rasters.withColumn("_f", F.col("_metadata.file_path")).withColumn("_i", F.col("_metadata.row_index"))
-    except AnalysisException:
+    if not has_row_identity(rasters):
         return rasters.dropDuplicates(["product", "band"])
+    meta = rasters.metadataColumn("_metadata")
+    ident = rasters.withColumn("_f", meta.getField("file_path")).withColumn("_i", meta.getField("row_index"))
     meta = ident.select("product", "band", F.struct("_f", "_i").alias("_id"))
     # Combinable aggregates only: an image with very many copies is not gathered in one task.
     repeated = (meta.groupBy("product", "band").agg(F.count("*").alias("_n"), F.min("_id").alias("_keep"))

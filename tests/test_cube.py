@@ -108,3 +108,20 @@ def test_stream_ingest_equals_batch_and_restart_adds_nothing(spark, inputs, tmp_
     before = _rows(spark, root)
     ingest.cube_ingest_stream(spark, str(landing), layout, root, ckpt).awaitTermination()
     assert _rows(spark, root) == before
+
+
+def test_patch_crops_in_batches_equal_one_broadcast(spark, data_root, tmp_path):
+    from scenecube.operators import patches as P
+    from scenecube.plans import stores
+    folder = os.path.join(data_root, "sf0.1")
+    layout = tables.load(spark, folder, "band_layout")
+    root = stores.ensure_cube(spark, folder)
+    georef = C.read_georef(spark, root).select("tile", "band_group", "ulx", "xres", "uly", "yres", "height", "width")
+    _, chunks = P.request_chunks(spark, tables.load(spark, folder, "patch_requests"), georef, layout)
+    planes = C.read_cube(spark, root)
+    cols = ["patch_id", "sensing_time", "band", "cy", "cx", "r0", "c0", "h", "w", "pixels"]
+    whole = P.crop_planes(chunks, planes).select(*cols)
+    n = chunks.count()
+    batched = P.crop_in_batches(spark, chunks, planes, max_rows=max(1, n // 4)).select(*cols)
+    assert n > 8 and whole.count() > 0
+    assert whole.exceptAll(batched).count() == 0 and batched.exceptAll(whole).count() == 0

@@ -16,6 +16,19 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def status_text(spark: SparkSession, path: str) -> str:
+    """``path:total bytes:latest modification`` over the files below ``path``."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return f"{path}:missing"
+    summary = fs.getContentSummary(p)
+    latest = 0
+    files = fs.listFiles(p, True)
+    while files.hasNext():
+        latest = max(latest, files.next().getModificationTime())
+    return f"{fs.makeQualified(p).toString()}:{summary.getLength()}:{latest}"
+
+
 def rename(spark: SparkSession, src: str, dst: str) -> bool:
     fs, p = _fs(spark, src)
     q = spark._jvm.org.apache.hadoop.fs.Path(dst)

@@ -22,7 +22,7 @@ LAYOUT_VERSION = "2"
 
 
 def _materialise(spark: SparkSession, kind: str, folder: str, inputs, build) -> str:
-    key = f"{tables.fingerprint(folder, inputs)}-v{LAYOUT_VERSION}"
+    key = f"{tables.fingerprint(spark, folder, inputs)}-v{LAYOUT_VERSION}"
     base = session.stable_dir(spark, kind)
     final = f"{base}/{key}"
     if fs.exists(spark, f"{final}/_COMPLETE"):

@@ -27,15 +27,14 @@ def load_rasters(spark: SparkSession, folder: str) -> DataFrame:
     return load(spark, folder, "band_rasters")
 
 
-def fingerprint(folder: str, names) -> str:
-    """A text that changes when any of the named inputs is rewritten."""
+def fingerprint(spark: SparkSession, folder: str, names) -> str:
+    """A text that changes when any of the named inputs is rewritten.
+
+    Sizes and modification times come from the Hadoop file system, so local,
+    HDFS and object-store folders are handled alike.
+    """
     import hashlib
-    parts = []
-    for name in names:
-        path = table_path(folder, name)
-        try:
-            st = os.stat(path)
-            parts.append(f"{os.path.abspath(path)}:{st.st_size}:{int(st.st_mtime)}")
-        except OSError:
-            parts.append(path)
+
+    from scenecube import fs
+    parts = [fs.status_text(spark, table_path(folder, name)) for name in names]
     return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]

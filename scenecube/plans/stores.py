@@ -18,7 +18,7 @@ from scenecube.sources import tables
 
 
 # Changes whenever the stored layout changes, so stores of older code are not reused.
-LAYOUT_VERSION = "2"
+LAYOUT_VERSION = "3"
 
 
 def _materialise(spark: SparkSession, kind: str, folder: str, inputs, build) -> str:
@@ -67,5 +67,6 @@ def ensure_cube_archives(spark: SparkSession, folder: str) -> str:
 
     def build(root):
         series.pack_cube(spark, cube_root, root).count()
+        series.write_archive_index(spark, root)
 
     return _materialise(spark, "cube_archives", folder, ["band_rasters", "band_layout"], build)

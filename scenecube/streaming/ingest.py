@@ -48,11 +48,12 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, layout: D
 
 
 def cube_ingest_stream(spark: SparkSession, landing: str, layout: DataFrame, cube_root: str, checkpoint: str,
-                       files_per_trigger: int = 1, available_now: bool = True):
+                       files_per_trigger: int = 1000, available_now: bool = True):
     """Start the streaming ingest from ``landing`` into the cube at ``cube_root``.
 
-    With ``available_now`` the query processes what has landed and stops;
-    otherwise it keeps running. Returns the streaming query.
+    Each micro-batch takes at most ``files_per_trigger`` landed files, which
+    bounds its size. With ``available_now`` the query processes what has
+    landed and stops; otherwise it keeps running. Returns the streaming query.
     """
     src = (spark.readStream.schema(RASTER_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
            .parquet(landing))

@@ -97,7 +97,7 @@ def test_stream_ingest_equals_batch_and_restart_adds_nothing(spark, inputs, tmp_
             if name.endswith(".parquet"):
                 shutil.move(str(stage / name), str(landing / f"arrival-{i}.parquet"))
     root, ckpt = str(tmp_path / "cube"), str(tmp_path / "ckpt")
-    ingest.cube_ingest_stream(spark, str(landing), layout, root, ckpt).awaitTermination()
+    ingest.cube_ingest_stream(spark, str(landing), layout, root, ckpt, files_per_trigger=1).awaitTermination()
     streamed = C.read_cube(spark, root).select(*KEY, "product", F.xxhash64("pixels").alias("px"))
 
     batch_root = str(tmp_path / "batch")

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 # Largest row count of a metadata side that is broadcast to every task. Above it
 # the join falls back to a shuffle join, which is slower but has no size limit.
+# Band layout tables (one row per band of the sensor, 13 here) and tables with
+# one row per requested root are broadcast directly: their size is fixed by the
+# sensor or by the call, not by the data.
 BROADCAST_MAX_ROWS = 2_000_000
 
 

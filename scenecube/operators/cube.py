@@ -321,7 +321,7 @@ def rechunk(cube: DataFrame, georef: DataFrame, y_chunk: int, x_chunk: int, time
     shuffle on the new plane key. Values are moved, never changed.
     """
     tc = F.create_map(*[x for g, t in sorted(time_chunks.items()) for x in (F.lit(g), F.lit(int(t)))])
-    geo = F.broadcast(georef.select("tile", "year", "band_group", "height", "width"))
+    geo = bounded_broadcast(georef.select("tile", "year", "band_group", "height", "width"))
     src = cube.join(geo, ["tile", "year", "band_group"])
     # New chunk rows and columns overlapped by each old plane.
     src = src.withColumn("_ny", F.explode(F.sequence(F.floor(F.col("row0") / y_chunk).cast("int"),

@@ -119,7 +119,7 @@ def file_size_report(objects: DataFrame, roots, groups: list[dict]) -> DataFrame
         f = resolution_files(objects, root, groups)
         parts = f if parts is None else parts.unionByName(f)
     bounds = parts.groupBy("root").agg(F.min("mib").alias("lo_mib"), F.max("mib").alias("hi_mib"))
-    per = parts.join(F.broadcast(bounds), "root")
+    per = parts.join(F.broadcast(bounds), "root")  # one row per requested root
     width = F.col("hi_mib") - F.col("lo_mib")
     bin_ = F.when(width == 0, F.lit(N_BINS // 2)).otherwise(
         F.least(F.lit(N_BINS - 1), F.floor((F.col("mib") - F.col("lo_mib")) * N_BINS / width))).cast("int")

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scenecube.operators import cube as C
+from scenecube.operators.common import bounded_broadcast
 from scenecube.sources import rasters as R
 
 RASTER_SCHEMA = R.RASTER_SCHEMA
@@ -38,7 +39,7 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, layout: D
 
     def pixels_of(plan: DataFrame) -> DataFrame:
         # Only the staged batches holding planned products are read for pixels.
-        need = (meta.join(F.broadcast(plan.select("product").distinct()), "product", "left_semi")
+        need = (meta.join(bounded_broadcast(plan.select("product").distinct()), "product", "left_semi")
                 .select("batch").distinct().collect())
         ids = [r.batch for r in need]
         return arrived.filter(F.col("batch").isin(ids)) if ids else arrived.limit(0)

@@ -86,6 +86,7 @@ def archive_extract_bounds(spark, d):
 
 
 def archive_validate(spark, d):
+    """Structural checks per archive: counts, escaping and non-ASCII names, empty members, offsets."""
     return AR.archive_validate(_t(spark, d, "archive_entries"))
 
 
@@ -97,6 +98,7 @@ def object_listing(spark, d):
 
 
 def storage_footprint(spark, d):
+    """File count, bytes and empty files per storage root, each file once."""
     return ST.storage_footprint(_t(spark, d, "storage_objects"))
 
 
@@ -111,6 +113,7 @@ def file_size_histogram(spark, d):
 
 
 def file_size_mean(spark, d):
+    """Mean file size in MiB per resolution of the per-scene stacks."""
     return ST.file_size_mean(_t(spark, d, "storage_objects"), COG_ROOT, band_groups(_layout(spark, d)))
 
 
@@ -128,67 +131,82 @@ def _catalog(spark, d, root=SAFE_ROOT):
 
 
 def scene_catalog(spark, d):
+    """Product folders of the product mirror with tile, platform, sensing time and folder date."""
     return _catalog(spark, d).drop("folder")
 
 
 def scene_counts(spark, d):
+    """Product folders per tile and year of the product mirror, skipped ones included."""
     return S.scene_counts(_catalog(spark, d))
 
 
 def scene_item_index(spark, d):
+    """Position of each product in its day folder and the per-scene key built from it."""
     return S.scene_item_index(_catalog(spark, d)).select("product", "year", "month", "day", "item_index",
                                                          "scene_key")
 
 
 def scenes_chronological(spark, d):
+    """Product folders per tile in time order with their position."""
     return S.scenes_chronological(_catalog(spark, d))
 
 
 def band_file_resolve(spark, d):
+    """The image file of each layout band in each product's first granule, or null."""
     return S.band_file_resolve(_t(spark, d, "storage_objects"), _layout(spark, d), SAFE_ROOT, _bands(spark, d))
 
 
 def missing_band_report(spark, d):
+    """Products lacking one or more layout bands, one row per missing band."""
     return S.missing_band_report(_t(spark, d, "band_rasters"), _layout(spark, d), _bands(spark, d))
 
 
 def duplicate_products(spark, d):
+    """Products sharing a tile and sensing second, and which one the cube keeps."""
     return S.duplicate_products(_t(spark, d, "band_rasters"))
 
 
 # ----------------------------------------------------------------- metadata
 
 def product_metadata_scan(spark, d):
+    """Orbit direction, spectral band count and baseline of each product document."""
     return M.product_metadata_scan(_t(spark, d, "product_xml"))
 
 
 def tile_extent(spark, d):
+    """Upper-left corner and extent of each tile from its tile documents."""
     return M.tile_extent(_t(spark, d, "product_xml"), TILE_SIDE)
 
 
 def orbit_filter(spark, d):
+    """Products kept for per-scene stacks: orbit direction not exactly ASCENDING."""
     return SP.orbit_filter(_t(spark, d, "product_xml"))
 
 
 def band_spectral_metadata(spark, d):
+    """Wavelength range and units of each product band, as numbers and as written."""
     return SP.band_spectral_metadata(_t(spark, d, "product_xml"))
 
 
 def wavelength_unit_check(spark, d):
+    """Product bands whose MIN and MAX wavelength units differ."""
     return SP.wavelength_unit_check(_t(spark, d, "product_xml"))
 
 
 def band_tags(spark, d):
+    """Description, unit and wavelength tags of each product band with matching units."""
     return SP.band_tags(_t(spark, d, "product_xml"), _layout(spark, d))
 
 
 def first_scene_defaults(spark, d):
+    """Per tile, the earliest product with a tile document and the extent it gives."""
     return SP.first_scene_defaults(_t(spark, d, "product_xml"), TILE_SIDE)
 
 
 # ------------------------------------------------------------------- search
 
 def stac_items_scan(spark, d):
+    """Saved catalog items with parsed time, href, bucket and product prefix."""
     return SE.stac_items_scan(_t(spark, d, "catalog_items")).select(
         "item_id", "collection", "tile", "level", "datetime", "href", "bucket", "prefix", "window_start")
 
@@ -205,6 +223,7 @@ def windowed_search(spark, d):
 
 
 def search_limit(spark, d, k: int = 1000):
+    """At most ``k`` items per tile-day window, as a catalog page would return."""
     return SE.search_limit(_t(spark, d, "catalog_items"), None, YEAR_START, YEAR_END, k)
 
 
@@ -217,18 +236,22 @@ def product_manifest(spark, d, tile: str = HOT_TILE, dest: str = SAFE_ROOT):
 # --------------------------------------------------------------------- runs
 
 def run_log_scan(spark, d):
+    """One row per measurement of each run's latest log snapshot."""
     return RU.run_log_scan(_t(spark, d, "run_logs"))
 
 
 def warmup_filter(spark, d):
+    """Measurements without warm-up repeats."""
     return RU.warmup_filter(run_log_scan(spark, d)).select("run_id", "storage", "format", "repeat", "duration")
 
 
 def run_stats(spark, d):
+    """Total, mean, spread and error of load durations per run, storage and format."""
     return RU.run_stats(run_log_scan(spark, d))
 
 
 def running_stats(spark, d):
+    """The run statistics as they stood after each repeat."""
     return RU.running_stats(run_log_scan(spark, d))
 
 
@@ -241,20 +264,24 @@ def run_report(spark, d):
 
 
 def run_log_latest(spark, d):
+    """Snapshot count per run and the size of its latest snapshot."""
     return RU.run_log_latest(_t(spark, d, "run_logs"))
 
 
 def throughput_estimate(spark, d):
+    """Patch series per three-day period per storage and format from mean load times."""
     return RU.throughput_estimate(run_log_scan(spark, d))
 
 
 # --------------------------------------------------------------------- cube
 
 def band_raster_ingest(spark, d):
+    """Every layout band image cut into chunk planes with position and georeference."""
     return R.band_raster_ingest(_t(spark, d, "band_rasters"), _layout(spark, d))
 
 
 def band_stack(spark, d):
+    """Planes of each band group stacked per product and chunk in band order."""
     return R.band_stack(band_raster_ingest(spark, d), _layout(spark, d))
 
 
@@ -266,6 +293,7 @@ def cube_write(spark, d):
 
 
 def cube_time_index(spark, d):
+    """The stored cube's time axis: winning product, index and time chunk per time."""
     root = stores.ensure_cube(spark, d)
     return C.read_times(spark, root).select("tile", "year", "band_group", "sensing_time", "product",
                                             "time_idx", "ct")
@@ -277,6 +305,7 @@ def cube_scan(spark, d, tile: str = HOT_TILE, year: int = DEFAULT_YEAR, band_gro
 
 
 def ingest_plan(spark, d, cutoff: str = APPEND_CUTOFF):
+    """Create, skip or append for each group of products arriving from ``cutoff`` on."""
     return C.ingest_plan(_t(spark, d, "band_rasters"), _layout(spark, d), cutoff)
 
 
@@ -324,18 +353,21 @@ def sample_patches(spark, d, n: int = 16, seed: int = 42):
 
 
 def patch_pixel_window(spark, d):
+    """Pixel window and status of every patch request in every band group."""
     groups = band_groups(_layout(spark, d))
     w = P.patch_pixel_window(_t(spark, d, "patch_requests"), _georef(spark, d), groups)
     return w.select("patch_id", "band_group", "row1", "row2", "col1", "col2", "status")
 
 
 def patch_chunk_join(spark, d):
+    """Chunks overlapped by every valid patch window, per band group."""
     groups = band_groups(_layout(spark, d))
     w = P.patch_pixel_window(_t(spark, d, "patch_requests"), _georef(spark, d), groups)
     return P.patch_chunk_join(w).select("patch_id", "band_group", "cy", "cx")
 
 
 def plane_crop(spark, d):
+    """The part of every overlapped cube plane inside each valid patch window."""
     pieces = P.patch_pieces_from_cube(spark, _t(spark, d, "patch_requests"), stores.ensure_cube(spark, d),
                                       _layout(spark, d))
     return pieces.select("patch_id", "sensing_time", "band", "cy", "cx", "r0", "c0", "h", "w", "pixels")
@@ -348,20 +380,24 @@ def patch_series_cube(spark, d):
 
 
 def patch_series_checksum(spark, d):
+    """Shape, sum and position-weighted checksum per patch, time and band of the cube series."""
     return SR.patch_series_checksum(spark, _t(spark, d, "patch_requests"), stores.ensure_cube(spark, d),
                                     _layout(spark, d))
 
 
 def patch_assemble(spark, d, t_from=None, t_to=None):
+    """Per patch, group and time, the group's bands stacked in band order (time range optional)."""
     return P.stack_groups(patch_series_cube(spark, d), t_from, t_to)
 
 
 def patch_series_scenes(spark, d):
+    """The patch series read from the per-scene stacks (every kept product, twins included)."""
     return SR.patch_series_scenes(spark, _t(spark, d, "patch_requests"), stores.ensure_scene_store(spark, d),
                                   _georef(spark, d), _layout(spark, d))
 
 
 def patch_series_raw(spark, d):
+    """The patch series cut straight from the band images of every product."""
     out = SR.patch_series_raw(spark, _t(spark, d, "patch_requests"), _t(spark, d, "band_rasters"),
                               _georef(spark, d), _layout(spark, d))
     return out.select("patch_id", "product", "band", "sensing_time", "h", "w", "pixels")
@@ -374,6 +410,7 @@ def _valid_windows(spark, d):
 
 
 def layout_agreement(spark, d):
+    """Rows per layout, shared (product, band) rows and how many agree, per valid patch."""
     valid = _valid_windows(spark, d).select("patch_id").distinct()
     cube = patch_series_cube(spark, d)
     scenes = patch_series_scenes(spark, d)
@@ -383,6 +420,7 @@ def layout_agreement(spark, d):
 
 
 def shape_check(spark, d):
+    """Shape of each patch series per group and layout, and whether the layouts agree."""
     valid = _valid_windows(spark, d)
     series = {"cube": patch_series_cube(spark, d), "scenes": patch_series_scenes(spark, d),
               "raw": SR.patch_series_raw(spark, _t(spark, d, "patch_requests"), _t(spark, d, "band_rasters"),
@@ -409,16 +447,19 @@ def load_benchmark(spark, d, repeats: int = 2):
 # -------------------------------------------------------------- scene store
 
 def scene_store_write(spark, d):
+    """Level-0 planes of the per-scene store built from the band images."""
     root = stores.ensure_scene_store(spark, d)
     return SS.read_store(spark, root).select("product", "band_group", "band", "cy", "cx", "scene_key", "row0",
                                              "col0", "h", "w", "pixels")
 
 
 def scene_store_scan(spark, d, tile: str = HOT_TILE, year: int = DEFAULT_YEAR):
+    """Level-0 stack planes of one tile and year (default: the hot tile, 2024)."""
     return SS.scene_store_scan(spark, stores.ensure_scene_store(spark, d), tile, year)
 
 
 def overview_pyramid(spark, d):
+    """Reduced levels of each stored stack image, halving until one chunk holds it."""
     return SS.overview_pyramid(_t(spark, d, "band_rasters"), _t(spark, d, "product_xml"), _layout(spark, d))
 
 

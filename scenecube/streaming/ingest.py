@@ -16,6 +16,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scenecube.functions import names as N
 from scenecube.operators import cube as C
 from scenecube.operators.common import bounded_broadcast
 from scenecube.sources import rasters as R
@@ -33,9 +34,16 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, layout: D
     # A replayed batch is staged again under a new attempt; repeated images are
     # dropped by the append, so the replay adds nothing.
     attempt = uuid.uuid4().hex[:12]
-    batch.write.mode("errorifexists").parquet(f"{cube_root}/_arrived/batch={batch_id}/attempt={attempt}")
+    stage = f"{cube_root}/_arrived/batch={batch_id}/attempt={attempt}"
+    batch.write.mode("errorifexists").parquet(stage)
     arrived = _arrived(spark, cube_root)
-    meta = arrived.drop("pixels")
+    # Only images sharing a tile and sensing second with this batch can change
+    # what is stored, so earlier arrivals are read for those keys alone.
+    keys = spark.read.schema(RASTER_SCHEMA).parquet(stage).select(
+        N.product_tile("product").alias("_t"), N.product_sensing_time("product").alias("_s")).distinct()
+    meta = (arrived.drop("pixels")
+            .withColumn("_t", N.product_tile("product")).withColumn("_s", N.product_sensing_time("product"))
+            .join(bounded_broadcast(keys), ["_t", "_s"], "left_semi").drop("_t", "_s"))
 
     def pixels_of(plan: DataFrame) -> DataFrame:
         # Only the staged batches holding planned products are read for pixels.

@@ -48,6 +48,19 @@ def storage_sync(objects: DataFrame, src: str, dst: str) -> DataFrame:
     return j.filter("action IS NOT NULL").select("key", "size", "dst_size", "action")
 
 
+def layout_footprint(listings: DataFrame) -> DataFrame:
+    """Files, bytes and file sizes per stored layout, from listings (``layout, key, size``).
+
+    Every file counts, bookkeeping files included, as a copy or a quota would
+    see them; ``data_files`` counts the Parquet and zip files alone.
+    """
+    data = F.col("key").endswith(".parquet") | F.col("key").endswith(".zip")
+    return listings.groupBy("layout").agg(
+        F.count("*").alias("files"), F.sum(data.cast("int")).cast("bigint").alias("data_files"),
+        F.sum("size").cast("bigint").alias("bytes"), (F.sum("size") / float(1 << 30)).alias("gib"),
+        (F.avg("size") / MIB).alias("mean_mib"), (F.max("size") / MIB).alias("max_mib"))
+
+
 def resolution_files(objects: DataFrame, root: str, groups: list[dict]) -> DataFrame:
     """Files of ``root`` with the resolution label (``10m``...) of each group name in their key.
 

@@ -499,6 +499,22 @@ def patch_series_sampled(spark, d):
                                     _layout(spark, d))
 
 
+def layout_footprint(spark, d):
+    """Files and bytes of each layout built from the tables: cube, per-scene stacks and cube archives.
+
+    The stores are built (or reused) and their folders listed in parallel, so
+    the layouts can be compared on file count and size for the same scenes.
+    """
+    from scenecube.sources import listing
+    roots = {"cube": stores.ensure_cube(spark, d), "scene_store": stores.ensure_scene_store(spark, d),
+             "archives": stores.ensure_cube_archives(spark, d)}
+    parts = None
+    for name, root in roots.items():
+        part = listing.list_objects(spark, [root]).select(F.lit(name).alias("layout"), "key", "size")
+        parts = part if parts is None else parts.unionByName(part)
+    return ST.layout_footprint(parts)
+
+
 def patch_series_archive(spark, d):
     """The flagship series read from the cube packed into zip archives."""
     archives = stores.ensure_cube_archives(spark, d)

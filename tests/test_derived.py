@@ -50,3 +50,17 @@ def test_load_benchmark_logs_every_layout_and_repeat(spark, data_root):
     formats = last.results["temp"]
     assert set(formats) == {"zarr", "cog", "safe"}
     assert all(len(v.durations) == 2 and all(d > 0 for d in v.durations) for v in formats.values())
+
+
+def test_layout_footprint_counts_every_stored_file(spark, data_root):
+    from scenecube.plans import stores
+    folder = os.path.join(data_root, "sf0.01")
+    got = {r.layout: r for r in queries.layout_footprint(spark, folder).collect()}
+    roots = {"cube": stores.ensure_cube(spark, folder), "scene_store": stores.ensure_scene_store(spark, folder),
+             "archives": stores.ensure_cube_archives(spark, folder)}
+    for name, root in roots.items():
+        paths = [os.path.join(d, f) for d, _, fs in os.walk(root) for f in fs]
+        assert got[name].files == len(paths)
+        assert got[name].bytes == sum(os.path.getsize(p) for p in paths)
+    assert got["archives"].data_files == len([p for p in os.listdir(roots["archives"]) if p.endswith(".zip")]) + \
+        len([f for d, _, fs in os.walk(os.path.join(roots["archives"], "_index")) for f in fs if f.endswith(".parquet")])

@@ -429,15 +429,21 @@ def shape_check(spark, d):
 
 
 def load_benchmark(spark, d, repeats: int = 2):
-    """Time the three layouts on the requested patches; returns the run log."""
+    """Time the four layouts on the requested patches; returns the run log.
+
+    Format names follow the run logs: ``zarr`` is the cube, ``zipzarr`` the
+    cube archives, ``cog`` the per-scene stacks and ``safe`` the band images.
+    """
     req = _t(spark, d, "patch_requests")
     layout = _layout(spark, d)
     cube_root = stores.ensure_cube(spark, d)
+    archives = stores.ensure_cube_archives(spark, d)
     store_root = stores.ensure_scene_store(spark, d)
     georef = _georef(spark, d)
     rasters = _t(spark, d, "band_rasters")
     loaders = {
         "zarr": lambda r: SR.patch_series_cube(spark, r, cube_root, layout),
+        "zipzarr": lambda r: SR.patch_series_archive(spark, r, cube_root, archives, layout, full=True),
         "cog": lambda r: SR.patch_series_scenes(spark, r, store_root, georef, layout),
         "safe": lambda r: SR.patch_series_raw(spark, r, rasters, georef, layout),
     }

@@ -48,7 +48,7 @@ def test_load_benchmark_logs_every_layout_and_repeat(spark, data_root):
     log = queries.load_benchmark(spark, folder, repeats=2)
     last = log.orderBy(F.col("written_at").desc()).first()
     formats = last.results["temp"]
-    assert set(formats) == {"zarr", "cog", "safe"}
+    assert set(formats) == {"zarr", "zipzarr", "cog", "safe"}
     assert all(len(v.durations) == 2 and all(d > 0 for d in v.durations) for v in formats.values())
 
 

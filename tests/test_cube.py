@@ -125,3 +125,22 @@ def test_patch_crops_in_batches_equal_one_broadcast(spark, data_root, tmp_path):
     batched = P.crop_in_batches(spark, chunks, planes, max_rows=max(1, n // 4)).select(*cols)
     assert n > 8 and whole.count() > 0
     assert whole.exceptAll(batched).count() == 0 and batched.exceptAll(whole).count() == 0
+
+
+def test_scene_store_crops_in_batches_equal_one_broadcast(spark, data_root):
+    from scenecube.operators import patches as P
+    from scenecube.operators import scene_store as S
+    from scenecube.plans import queries, stores
+    folder = os.path.join(data_root, "sf0.1")
+    layout = tables.load(spark, folder, "band_layout")
+    root = stores.ensure_scene_store(spark, folder)
+    _, chunks = P.request_chunks(spark, tables.load(spark, folder, "patch_requests"), queries._georef(spark, folder),
+                                 layout)
+    planes = S.read_store(spark, root).withColumn("_folder_tile", F.concat("zone", "lat_band", "square"))
+    cols = ["patch_id", "product", "band", "cy", "cx", "r0", "c0", "h", "w", "pixels"]
+    whole = P.crop_planes(chunks, planes).select(*cols)
+    batched = P.crop_in_batches(spark, chunks, planes, max_rows=max(1, chunks.count() // 4),
+                                chunk_bucket=[F.col("tile"), F.col("year"), F.col("band_group")],
+                                plane_bucket=[F.col("_folder_tile"), F.col("year"), F.col("band_group")]).select(*cols)
+    assert whole.count() > 0
+    assert whole.exceptAll(batched).count() == 0 and batched.exceptAll(whole).count() == 0

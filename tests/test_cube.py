@@ -144,3 +144,22 @@ def test_scene_store_crops_in_batches_equal_one_broadcast(spark, data_root):
                                 plane_bucket=[F.col("_folder_tile"), F.col("year"), F.col("band_group")]).select(*cols)
     assert whole.count() > 0
     assert whole.exceptAll(batched).count() == 0 and batched.exceptAll(whole).count() == 0
+
+
+def test_archive_crops_in_batches_equal_one_broadcast(spark, data_root):
+    from scenecube.operators import patches as P
+    from scenecube.operators import series
+    from scenecube.plans import stores
+    folder = os.path.join(data_root, "sf0.1")
+    layout = tables.load(spark, folder, "band_layout")
+    cube_root = stores.ensure_cube(spark, folder)
+    archives = stores.ensure_cube_archives(spark, folder)
+    georef = C.read_georef(spark, cube_root).select("tile", "band_group", "ulx", "xres", "uly", "yres", "height",
+                                                    "width")
+    _, chunks = P.request_chunks(spark, tables.load(spark, folder, "patch_requests"), georef, layout)
+    cols = ["patch_id", "sensing_time", "band", "cy", "cx", "r0", "c0", "h", "w", "pixels"]
+    whole = P.crop_planes(chunks, series.read_archived_planes(spark, archives, chunks)).select(*cols)
+    batched = P.crop_in_batches(spark, chunks, lambda part: series.read_archived_planes(spark, archives, part),
+                                max_rows=max(1, chunks.count() // 3)).select(*cols)
+    assert whole.count() > 0
+    assert whole.exceptAll(batched).count() == 0 and batched.exceptAll(whole).count() == 0

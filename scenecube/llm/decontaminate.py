@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scenecube.llm import words as W
+from scenecube.llm.tables import drop_documents
 
 SEED_WORDS = 5
 LEAST_COVERAGE = 0.5
@@ -146,4 +147,4 @@ def find_leaks(spark: SparkSession, docs: DataFrame, items: DataFrame, least: fl
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, items: DataFrame) -> DataFrame:
     """The rows of ``docs`` that hold no test item."""
-    return docs.join(find_leaks(spark, docs, items).select("doc_id").distinct(), "doc_id", "left_anti")
+    return drop_documents(docs, find_leaks(spark, docs, items))

@@ -19,6 +19,8 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scenecube.llm.tables import drop_documents
+
 UNKNOWN = "und"
 #: The labelled sample: so many documents of each language, and so many characters of each.
 SAMPLE_DOCS, SAMPLE_CHARS = 96, 1500
@@ -102,5 +104,4 @@ def identify_language(spark: SparkSession, docs: DataFrame, dictionaries: dict[s
 
 def keep_identified(spark: SparkSession, docs: DataFrame, dictionaries: dict[str, bytes]) -> DataFrame:
     """The rows of ``docs`` whose language is clear."""
-    rejected = identify_language(spark, docs, dictionaries).where("rejected").select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti")
+    return drop_documents(docs, identify_language(spark, docs, dictionaries).where("rejected"))

@@ -40,3 +40,13 @@ class Scratch:
 def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """``<folder>/<name>.parquet``, for any folder that Spark can read."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+
+
+def drop_documents(docs: DataFrame, gone: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` is not in ``gone``.
+
+    The ids are written first: Spark then knows their size, and where they are few it
+    sends them to the documents instead of moving all texts.
+    """
+    ids = Scratch(docs.sparkSession, "dropped").save(gone.select("doc_id").distinct())
+    return docs.join(ids, "doc_id", "left_anti")

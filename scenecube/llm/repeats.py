@@ -18,6 +18,7 @@ overfills it makes the second pass group more windows and loses none.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 from itertools import compress
 
@@ -27,16 +28,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scenecube.llm import words as W
-from scenecube.llm.tables import Scratch
 
 WINDOW = 20
 ANCHOR = 10
 SEGMENT_BITS = 16
 LEAST_BITS, MOST_BITS = 18, 29
 DEPTH = 2
-#: Windows that a task holds before it passes them on, and bytes of text for each group of windows.
+#: Windows that a task holds before it passes them on, and bytes of text in a block of documents.
 HELD = 2_000_000
-PART_BYTES = 16 << 20
+PART_BYTES = 8 << 20
 
 
 def _slide(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
@@ -114,13 +114,14 @@ def repeated_anchors(spark: SparkSession, docs: DataFrame, bits: int):
     return spark.sparkContext.broadcast(twice.reshape(-1))
 
 
-def _by_doc(ids: np.ndarray, start: np.ndarray) -> tuple[pa.Array, pa.Array]:
-    """Window starts as one binary value for each document."""
-    order = np.lexsort((start, ids))
-    ids, start = ids[order], start[order].astype(np.int32)
-    first = np.flatnonzero(np.r_[True, ids[1:] != ids[:-1]]) if len(ids) else np.zeros(0, int)
-    ends = pa.py_buffer((np.r_[first, len(ids)] * 4).astype(np.int32))
-    return pa.array(ids[first]), pa.Array.from_buffers(pa.binary(), len(first), [None, ends, pa.py_buffer(start)])
+def _by_block(ids: np.ndarray, start: np.ndarray, blocks: int) -> dict[str, pa.Array]:
+    """Window starts with their documents, as one row for each block of documents."""
+    block = ids % blocks
+    order = np.argsort(block, kind="stable")
+    cuts = np.searchsorted(block[order], np.arange(blocks + 1))
+    some = np.flatnonzero(np.diff(cuts))
+    pack = lambda x: pa.array([x[order[cuts[k]:cuts[k + 1]]].tobytes() for k in some], pa.binary())
+    return {"block": pa.array(some.astype(np.int32)), "gone_ids": pack(ids), "gone_starts": pack(start.astype(np.int32))}
 
 
 def _first_of_each(a: np.ndarray, b: np.ndarray, ids: np.ndarray, start: np.ndarray):
@@ -130,7 +131,8 @@ def _first_of_each(a: np.ndarray, b: np.ndarray, ids: np.ndarray, start: np.ndar
     return order, np.r_[True, (a[1:] != a[:-1]) | (b[1:] != b[:-1])][:len(order)]
 
 
-_WINDOWS = "part int, a binary, b binary, ids binary, places binary, doc_id long, starts binary"
+_GONE = "block int, gone_ids binary, gone_starts binary"
+_WINDOWS = f"part int, a binary, b binary, ids binary, places binary, {_GONE}"
 
 
 def _candidates(sketch, bits: int, parts: int):
@@ -145,19 +147,19 @@ def _candidates(sketch, bits: int, parts: int):
             held.clear()
             order, first = _first_of_each(a, b, ids, start)
             gone, order = order[~first], order[first]
-            docs, starts = _by_doc(ids[gone], start[gone])
-            n = len(docs)
+            done = _by_block(ids[gone], start[gone], parts)
+            n = len(done["block"])
             none = pa.nulls(n, pa.binary())
-            yield pa.record_batch({"part": pa.array(np.arange(n, dtype=np.int32) % parts), "a": none, "b": none,
-                                   "ids": none, "places": none, "doc_id": docs, "starts": starts})
+            yield pa.record_batch({"part": done["block"], "a": none, "b": none, "ids": none, "places": none, **done})
             a, b, ids, start = a[order], b[order], ids[order], start[order].astype(np.int32)
             part = ((a >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int32)
             cuts = np.searchsorted(part, np.arange(parts + 1))
             some = np.flatnonzero(np.diff(cuts))
             pack = lambda x: pa.array([x[cuts[p]:cuts[p + 1]].tobytes() for p in some], pa.binary())
             yield pa.record_batch({"part": pa.array(some.astype(np.int32)), "a": pack(a), "b": pack(b), "ids": pack(ids),
-                                   "places": pack(start), "doc_id": pa.nulls(len(some), pa.int64()),
-                                   "starts": pa.nulls(len(some), pa.binary())})
+                                   "places": pack(start), "block": pa.nulls(len(some), pa.int32()),
+                                   "gone_ids": pa.nulls(len(some), pa.binary()),
+                                   "gone_starts": pa.nulls(len(some), pa.binary())})
 
         for batch in W.slices(batches, "text"):
             words = W.split_words(batch.column("text"))
@@ -178,39 +180,54 @@ def _candidates(sketch, bits: int, parts: int):
     return run
 
 
-def _repeats(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Starts of the windows that are not the first of their kind, by document."""
-    for table in W.key_groups(batches, ["part"]):
-        known = table.filter(table.column("starts").is_valid())
-        yield from known.select(["doc_id", "starts"]).to_batches()
-        table = table.filter(table.column("a").is_valid())
-        part = table.column("part").to_numpy()
-        for p in np.unique(part):
-            one = table.filter(pa.array(part == p))
-            a, b, ids, place = (np.frombuffer(b"".join(one.column(c).to_pylist()), kind) for c, kind in (
-                ("a", np.uint64), ("b", np.uint64), ("ids", np.int64), ("places", np.int32)))
-            order, first = _first_of_each(a, b, ids, place)
-            docs, starts = _by_doc(ids[order[~first]], place[order[~first]])
-            yield pa.record_batch({"doc_id": docs, "starts": starts})
-
-
-def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in W.slices(batches, "text"):
-        n_words, n_removed, kept = [], [], []
-        for text, starts in zip(batch.column("text").cast(pa.binary()).to_pylist(), batch.column("starts").to_pylist()):
-            found = (text or b"").split()
-            n_words.append(len(found))
-            if starts:
-                step = np.zeros(len(found) + 1, np.int32)
-                at = np.frombuffer(b"".join(starts), np.int32)
-                np.add.at(step, at, 1)
-                np.add.at(step, at + WINDOW, -1)
-                found = list(compress(found, (np.cumsum(step[:-1]) == 0).tolist()))
-            n_removed.append(n_words[-1] - len(found))
-            kept.append(b" ".join(found))
-        yield pa.record_batch({"doc_id": batch.column("doc_id"), "n_words": pa.array(n_words, pa.int64()),
-                               "n_removed": pa.array(n_removed, pa.int64()),
-                               "text": pa.array(kept, pa.binary()).cast(pa.string())})
+def _repeats(parts: int):
+    """The windows that are not the first of their kind, by block of documents."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in W.key_groups(batches, ["part"]):
+            known = table.filter(table.column("block").is_valid())
+            yield from known.select(["block", "gone_ids", "gone_starts"]).to_batches()
+            table = table.filter(table.column("a").is_valid())
+            part = table.column("part").to_numpy()
+            for p in np.unique(part):
+                one = table.filter(pa.array(part == p))
+                a, b, ids, place = (np.frombuffer(b"".join(one.column(c).to_pylist()), kind) for c, kind in (
+                    ("a", np.uint64), ("b", np.uint64), ("ids", np.int64), ("places", np.int32)))
+                order, first = _first_of_each(a, b, ids, place)
+                yield pa.record_batch(_by_block(ids[order[~first]], place[order[~first]], parts))
+
+    return run
+
+
+def _cut(docs: pa.Table, gone: pa.Table) -> pa.Table:
+    """The documents of a block without the words that their repeated windows cover."""
+    ids = np.frombuffer(b"".join(gone.column("gone_ids").to_pylist()), np.int64)
+    starts = np.frombuffer(b"".join(gone.column("gone_starts").to_pylist()), np.int32)
+    order = np.argsort(ids, kind="stable")
+    ids, starts = ids[order], starts[order]
+    of = docs.column("doc_id").to_numpy()
+    first, last = np.searchsorted(ids, of), np.searchsorted(ids, of, side="right")
+    n_words, n_removed, kept = [], [], []
+    for text, a, b in zip(docs.column("text"), first, last):
+        found = (text.as_py() or "").encode().split()
+        n_words.append(len(found))
+        if b > a:
+            step = np.zeros(len(found) + 1, np.int32)
+            np.add.at(step, starts[a:b], 1)
+            np.add.at(step, starts[a:b] + WINDOW, -1)
+            found = list(compress(found, (np.cumsum(step[:-1]) == 0).tolist()))
+        n_removed.append(n_words[-1] - len(found))
+        kept.append(b" ".join(found))
+    return pa.table({"doc_id": docs.column("doc_id"), "n_words": pa.array(n_words, pa.int64()),
+                     "n_removed": pa.array(n_removed, pa.int64()), "text": pa.array(kept, pa.binary()).cast(pa.string())})
+
+
+def _prime_from(n: int) -> int:
+    """The smallest prime number from ``n`` on: ids modulo a prime fill all blocks, whatever their step."""
+    n = max(n, 2)
+    while any(n % k == 0 for k in range(2, math.isqrt(n) + 1)):
+        n += 1
+    return n
 
 
 def drop_repeats(spark: SparkSession, docs: DataFrame) -> DataFrame:
@@ -225,12 +242,11 @@ def drop_repeats(spark: SparkSession, docs: DataFrame) -> DataFrame:
     docs = docs.select("doc_id", "text")
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = min(MOST_BITS, max(LEAST_BITS, int(size // 8).bit_length()))
-    parts = 1 + size // PART_BYTES
+    parts = _prime_from(int(size // PART_BYTES))
     sketch = repeated_anchors(spark, docs, bits)
     found = (docs.mapInArrow(_candidates(sketch, bits, parts), _WINDOWS)
              .repartition("part").sortWithinPartitions("part")
-             .mapInArrow(_repeats, "doc_id long, starts binary"))
-    found = Scratch(spark, "repeats").save(found)
-    starts = found.groupBy("doc_id").agg(F.collect_list("starts").alias("starts"))
-    return docs.join(starts, "doc_id", "left").mapInArrow(
+             .mapInArrow(_repeats(parts), _GONE))
+    blocks = docs.select(F.pmod("doc_id", F.lit(parts)).cast("int").alias("block"), "doc_id", "text")
+    return blocks.groupBy("block").cogroup(found.groupBy("block")).applyInArrow(
         _cut, "doc_id long, n_words long, n_removed long, text string")

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scenecube.llm.tables import Scratch
+
 #: Exponent on a source's size when no weights are given: large sources lose share to small ones.
 TEMPERING = 0.7
 #: Rates above this are drawn as a sum of several Poisson numbers, each with a short table.
@@ -65,6 +67,8 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, epochs: float
     steps = F.greatest(F.ceil(F.col("rate") / LARGEST_STEP), F.lit(1)).cast("int")
     tables = (rates.select(F.col("source").alias("of"), steps.alias("steps"), (F.col("rate") / steps).alias("mean"))
               .select("of", "steps", _poisson_table(F.col("mean")).alias("cumulative")))
+    # Written first, so that Spark knows its size and moves no document to join a small table.
+    tables = Scratch(docs.sparkSession, "mixture").save(tables)
     row = docs.select(F.struct("*").alias("doc"))
     drawn = row.join(tables, F.col("doc.source").eqNullSafe(F.col("of")))
     copies = F.aggregate(

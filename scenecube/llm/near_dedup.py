@@ -29,12 +29,13 @@ from pyspark.sql import functions as F
 
 from scenecube.llm import words as W
 from scenecube.llm.components import connected_components
-from scenecube.llm.tables import Scratch
+from scenecube.llm.tables import Scratch, drop_documents
 
 SHINGLE = 5
 PERCENT = 75
 BANDS, ROWS = 40, 4
 BLOCK = 1024
+SEGMENT_BITS = 16
 #: Estimates lie 4.5 standard deviations (of 160 minima at the threshold) below it.
 LEAST_ESTIMATE = 0.6
 
@@ -162,12 +163,37 @@ def _compare(members: DataFrame, payload: str) -> DataFrame:
             .mapInArrow(_links_in_groups(payload), "a long, b long").distinct())
 
 
-def _set_bytes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in W.slices(batches, "text"):
-        sets = W.shingle_sets(W.split_words(batch.column("text"), fold=True), SHINGLE)
-        yield pa.record_batch({
-            "bucket": batch.column("bucket"), "size": batch.column("size"), "doc_id": batch.column("doc_id"),
-            "shingles": pa.array([s.tobytes() for s in sets], pa.binary())})
+def _pack(table: pa.Table) -> pa.Table:
+    bits = np.zeros(1 << SEGMENT_BITS, bool)
+    bits[table.column("cell").to_numpy() & ((1 << SEGMENT_BITS) - 1)] = True
+    return pa.table({"segment": table.column("segment").slice(0, 1), "bits": pa.array([np.packbits(bits).tobytes()], pa.binary())})
+
+
+def _cell(bits: int) -> F.Column:
+    return F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - bits).alias("cell")
+
+
+def _member_bits(spark: SparkSession, members: DataFrame, bits: int):
+    """A broadcast bit array in which the cell of every member is set; at most 128 MB."""
+    segment = F.shiftright("cell", SEGMENT_BITS).cast("int").alias("segment")
+    packed = members.select(_cell(bits)).select("cell", segment).groupBy("segment").applyInArrow(_pack, "segment int, bits binary")
+    out = np.zeros((1 << (bits - SEGMENT_BITS), (1 << SEGMENT_BITS) // 8), np.uint8)
+    for row in packed.toLocalIterator():
+        out[row.segment] = np.frombuffer(row.bits, np.uint8)
+    return spark.sparkContext.broadcast(out.reshape(-1))
+
+
+def _sets_of(members):
+    """Full shingle sets of the documents whose cell is set, so that no other text is moved."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in W.slices(batches, "text"):
+            cell = batch.column("cell").to_numpy()
+            batch = batch.filter(pa.array((members.value[cell >> 3] >> (7 - (cell & 7)).astype(np.uint8) & 1).astype(bool)))
+            sets = W.shingle_sets(W.split_words(batch.column("text"), fold=True), SHINGLE)
+            yield pa.record_batch({"doc_id": batch.column("doc_id"), "shingles": pa.array([s.tobytes() for s in sets], pa.binary())})
+
+    return run
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
@@ -201,8 +227,10 @@ def near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
     groups = scratch.save(connected_components(similar, scratch).withColumnsRenamed({"node": "doc_id", "component": "bucket"}))
     sizes = groups.groupBy("bucket").agg(F.count("*").alias("size"))
-    texts = docs.join(groups.join(sizes, "bucket"), "doc_id").select("bucket", "size", "doc_id", "text")
-    confirmed = _compare(texts.mapInArrow(_set_bytes, "bucket long, size long, doc_id long, shingles binary"), "shingles")
+    bits = min(30, max(SEGMENT_BITS, (16 * groups.count()).bit_length()))
+    sets = docs.select("doc_id", "text", _cell(bits)).mapInArrow(
+        _sets_of(_member_bits(spark, groups, bits)), "doc_id long, shingles binary")
+    confirmed = _compare(sets.join(groups.join(sizes, "bucket"), "doc_id"), "shingles")
     linked = connected_components(confirmed, scratch)
 
     component = F.coalesce("component", "model")
@@ -212,5 +240,4 @@ def near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that stay: one of each group of near duplicates."""
-    gone = near_duplicates(spark, docs).where("not kept").select("doc_id")
-    return docs.join(gone, "doc_id", "left_anti")
+    return drop_documents(docs, near_duplicates(spark, docs).where("not kept"))

@@ -35,7 +35,7 @@ SEGMENT_BITS = 16
 LEAST_BITS, MOST_BITS = 18, 29
 DEPTH = 2
 #: Windows that a task holds before it passes them on, and bytes of text in a block of documents.
-HELD = 2_000_000
+HELD = 1_000_000
 PART_BYTES = 8 << 20
 
 

@@ -36,7 +36,7 @@ SHARD_TOKENS = 4_000_000
 FREQUENT = 1 / 20_000
 _SLOTS = 1 << 18
 #: Cached pieces of text before the cache starts anew.
-MOST_PIECES = 1_500_000
+MOST_PIECES = 800_000
 
 _SHARDS = ("first_doc long, n_docs int, n_tokens long, doc_ids binary, doc_tokens binary, rules binary, "
            "lengths binary, symbols binary")

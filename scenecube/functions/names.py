@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Pattern of the sensing-time token of a product name.
-SENSING_FORMAT = "yyyyMMdd'T'HHmmss"
+SENSING_FORMAT = "yyyyMMdd'T'HHmmssX"
 
 
 def _col(c) -> Column:
@@ -40,8 +40,13 @@ def product_platform(product) -> Column:
 
 
 def product_sensing_time(product) -> Column:
-    """Sensing time from the third token, read as UTC; null when unreadable."""
-    return F.try_to_timestamp(name_token(product, 3), F.lit(SENSING_FORMAT))
+    """Sensing time from the third token, read as UTC in any session; null when unreadable."""
+    return F.try_to_timestamp(F.concat(name_token(product, 3), F.lit("Z")), F.lit(SENSING_FORMAT))
+
+
+def in_utc(time) -> Column:
+    """``time`` shifted so that the session's date functions give its UTC year, month and day."""
+    return F.to_utc_timestamp(_col(time), F.current_timezone())
 
 
 def product_baseline(product) -> Column:

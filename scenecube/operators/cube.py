@@ -224,10 +224,12 @@ def cube_append(spark: SparkSession, rasters: DataFrame, layout: DataFrame, root
     stored = read_times(spark, root)
     images = R.image_catalog(rasters, layout)
     georef_new = georef_table(images)
-    if stored is None:
+    if stored is None and not fs.exists(spark, f"{root}/_georef"):
         return cube_write(spark, rasters, layout, root, order=order, pixel_source=pixel_source)
     groups = group_completeness(images, layout)
     winners = pick_winners(groups, order)
+    if stored is None:  # a first write stopped before its time axis existed: all its planes are resumed
+        stored = assign_time_index(winners, layout).limit(0)
     touched = [(r.tile, r.year) for r in winners.select("tile", "year").distinct().collect()]
     # Times with planes on storage but no time-axis row: an interrupted append.
     half = _orphan_times(spark, root, stored, touched)

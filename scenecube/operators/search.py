@@ -107,7 +107,7 @@ def search_limit(items: DataFrame, tiles, year_start: int, year_end: int, k: int
     return r.select("tile", "window_start", "item_id", "rank")
 
 
-def product_objects(found: DataFrame, objects: DataFrame, max_depths: int = 64) -> DataFrame:
+def product_objects(found: DataFrame, objects: DataFrame) -> DataFrame:
     """Prefix join of items (``bucket``, ``prefix``) to their source objects.
 
     An object belongs to an item when its root is ``s3://<bucket>`` and its key
@@ -117,9 +117,7 @@ def product_objects(found: DataFrame, objects: DataFrame, max_depths: int = 64)
     """
     f = found.filter("bucket IS NOT NULL AND prefix IS NOT NULL AND prefix <> ''") \
         .withColumn("_depth", F.size(F.split("prefix", "/")))
-    depths = sorted({r._depth for r in f.select("_depth").distinct().limit(max_depths + 1).collect()})
-    if len(depths) > max_depths:
-        raise ValueError("too many distinct prefix depths for the manifest join")
+    depths = sorted({r._depth for r in f.select("_depth").distinct().collect()})
     files = objects.groupBy("root", "key").agg(F.max("size").alias("size"))
     extra = [c for c in ("tile", "datetime") if c in f.columns]
     if not depths:
@@ -128,7 +126,7 @@ def product_objects(found: DataFrame, objects: DataFrame, max_depths: int = 64)
                                  F.lit(None).cast("bigint").alias("size"), *extra)
     cut = files.withColumn("_depth", F.explode(F.array(*[F.lit(d) for d in depths])))
     cut = cut.withColumn("_cut", F.expr("substring_index(key, '/', _depth)"))
-    cut = cut.filter(F.length("key") > F.length("_cut") + 1)
+    cut = cut.filter(F.length("key") > F.length("_cut"))
     f = f.withColumn("root", F.concat(F.lit("s3://"), F.col("bucket"))).withColumnRenamed("prefix", "_cut")
     return f.join(cut, ["root", "_cut", "_depth"]).select("item_id", "bucket", "root", "key", "size", *extra)
 

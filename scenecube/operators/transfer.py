@@ -79,20 +79,25 @@ def _copy_arrow(src: str, dst: str) -> int:
     return dfs.get_file_info(dpath).size
 
 
-def copy_one(src: str, dst: str, retries: int = 3, backoff: float = 0.5):
-    """Copy with up to ``retries`` attempts; returns (bytes, status, attempts, error)."""
-    last = None
+def copy_one(src: str, dst: str, retries: int = 3, backoff: float = 0.5, expected: int | None = None):
+    """Copy with up to ``retries`` attempts; returns (bytes, status, attempts, error).
+
+    A copy that does not have ``expected`` bytes counts as a failed attempt.
+    """
+    n = last = None
     for attempt in range(1, retries + 1):
         try:
             if _is_local(src) and _is_local(dst):
                 n = _copy_local(_local(src), _local(dst))
             else:
                 n = _copy_arrow(src, dst)
+            if expected is not None and n != expected:
+                raise OSError(f"wrote {n} of {expected} bytes")
             return n, "copied", attempt, None
         except Exception as exc:  # any I/O error is retried, then reported
             last = f"{type(exc).__name__}: {exc}"
             time.sleep(backoff * attempt)
-    return None, "failed", retries, last
+    return n, "failed", retries, last
 
 
 def copy_files(manifest: DataFrame, retries: int = 3, partitions: int | None = None) -> DataFrame:
@@ -112,10 +117,8 @@ def copy_files(manifest: DataFrame, retries: int = 3, partitions: int | None = N
             d = batch.to_pydict()
             out = {k: [] for k in STATUS_SCHEMA.names}
             for i, (src, dst) in enumerate(zip(d["src_path"], d["dest_path"])):
-                n, status, attempts, err = copy_one(src, dst, retries)
-                if status == "copied" and has_size and d["expected_size"][i] is not None \
-                        and n != d["expected_size"][i]:
-                    status, err = "failed", f"wrote {n} of {d['expected_size'][i]} bytes"
+                expected = d["expected_size"][i] if has_size else None
+                n, status, attempts, err = copy_one(src, dst, retries, expected=expected)
                 for k, v in zip(STATUS_SCHEMA.names, (src, dst, n, status, attempts, err)):
                     out[k].append(v)
             yield pa.RecordBatch.from_pydict(out, schema=STATUS_SCHEMA)

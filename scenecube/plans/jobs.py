@@ -210,7 +210,7 @@ def sampled_requests_for(tiles: DataFrame, rasters: DataFrame, n: int, size: int
     from scenecube.functions import names as N
     patches = P.sample_patches(tiles, n, seed=seed, size=size, side=side)
     years = rasters.select(N.product_tile("product").alias("tile"),
-                           F.year(N.product_sensing_time("product")).alias("year")).distinct() \
+                           F.year(N.in_utc(N.product_sensing_time("product"))).alias("year")).distinct() \
         .filter("tile IS NOT NULL AND year IS NOT NULL")
     years = years.withColumn("_pair", F.conv(F.upper("tile"), 36, 10).cast("bigint") * 10000 + F.col("year"))
     req = patches.join(years, "tile")

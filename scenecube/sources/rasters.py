@@ -23,7 +23,7 @@ def with_name_fields(df: DataFrame, product: str = "product") -> DataFrame:
     """Adds tile, sensing_time (UTC, whole seconds) and year parsed from the name."""
     return (df.withColumn("tile", names.product_tile(product))
             .withColumn("sensing_time", names.product_sensing_time(product))
-            .withColumn("year", F.year("sensing_time")))
+            .withColumn("year", F.year(names.in_utc("sensing_time"))))
 
 
 def has_row_identity(rasters: DataFrame) -> bool:
@@ -75,19 +75,21 @@ def image_catalog(rasters: DataFrame, layout: DataFrame) -> DataFrame:
 
 
 def cut_planes(images: DataFrame) -> DataFrame:
-    """Explodes images (with ``pixels``, ``height``, ``width``, ``y_chunk``, ``x_chunk``) into planes."""
-    grid = F.expr(
-        "flatten(transform(sequence(0, CAST(ceil(height / y_chunk) AS INT) - 1), a ->"
-        " transform(sequence(0, CAST(ceil(width / x_chunk) AS INT) - 1),"
-        " b -> named_struct('cy', a, 'cx', b))))")
-    out = (images.withColumn("_chunk", F.explode(grid))
-           .withColumn("cy", F.col("_chunk.cy")).withColumn("cx", F.col("_chunk.cx"))
-           .withColumn("row0", F.col("cy") * F.col("y_chunk"))
-           .withColumn("col0", F.col("cx") * F.col("x_chunk"))
-           .withColumn("h", F.least(F.col("height"), F.col("row0") + F.col("y_chunk")) - F.col("row0"))
-           .withColumn("w", F.least(F.col("width"), F.col("col0") + F.col("x_chunk")) - F.col("col0")))
-    out = out.withColumn("pixels", arrays.crop("pixels", "width", "row0", "row0 + h", "col0", "col0 + w"))
-    return out.drop("_chunk")
+    """Explodes images (with ``pixels``, ``height``, ``width``, ``y_chunk``, ``x_chunk``) into planes.
+
+    Planes are cut within the image's row and only they are exploded, so an image is never
+    copied for each of its planes.
+    """
+    cut = arrays.crop_sql("pixels", "width", "a * y_chunk", "least(height, (a + 1) * y_chunk)",
+                          "b * x_chunk", "least(width, (b + 1) * x_chunk)")
+    planes = F.expr(
+        f"""flatten(transform(sequence(0, CAST(ceil(height / y_chunk) AS INT) - 1), a ->
+              transform(sequence(0, CAST(ceil(width / x_chunk) AS INT) - 1), b -> named_struct(
+                'cy', a, 'cx', b, 'row0', a * y_chunk, 'col0', b * x_chunk,
+                'h', least(height, (a + 1) * y_chunk) - a * y_chunk,
+                'w', least(width, (b + 1) * x_chunk) - b * x_chunk, 'pixels', {cut}))))""")
+    kept = [c for c in images.columns if c != "pixels"]
+    return images.select(*kept, F.explode(planes).alias("_plane")).select(*kept, "_plane.*")
 
 
 def band_raster_ingest(rasters: DataFrame, layout: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scenecube.llm import words as W
 from scenecube.llm.tables import drop_documents
 
 UNKNOWN = "und"
@@ -69,7 +70,7 @@ def _classify(dictionaries):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         langs = list(dictionaries.value)
         packers = [_packer(dictionaries.value[lang]) for lang in langs]
-        for batch in batches:
+        for batch in W.slices(batches, "letters"):
             names, leads, rejected = [], [], []
             for text in batch.column("letters"):
                 data = text.as_buffer()

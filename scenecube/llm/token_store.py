@@ -31,12 +31,12 @@ END = 0
 #: Ids of the tokenizer are below this; rules take the two-byte symbols from here on.
 ID_LIMIT = 50_304
 SYMBOLS = 1 << 16
-SHARD_TOKENS = 4_000_000
+SHARD_TOKENS = 2_000_000
 #: A pair is frequent when it makes up this share of a shard's ids.
 FREQUENT = 1 / 20_000
 _SLOTS = 1 << 18
 #: Cached pieces of text before the cache starts anew.
-MOST_PIECES = 800_000
+MOST_PIECES = 300_000
 
 _SHARDS = ("first_doc long, n_docs int, n_tokens long, doc_ids binary, doc_tokens binary, rules binary, "
            "lengths binary, symbols binary")

@@ -27,23 +27,24 @@ def _small_star(edges: DataFrame) -> DataFrame:
             .where("u <> v").distinct())
 
 
+def _unsettled(links: DataFrame) -> DataFrame:
+    """Nodes tied to several others, or tied to one while others are tied to them."""
+    ends = links.select(F.explode(F.array(F.struct(F.col("u").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")),
+                                          F.struct(F.col("v").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down")))).alias("end"))
+    return ends.groupBy("end.node").agg(F.sum("end.up").alias("up"), F.max("end.down").alias("down")).where("up + down > 1 and up > 0")
+
+
 def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """``(node, component)`` of every node in ``edges(a, b)``; a component is named by its smallest node.
 
     Each round's links are written and read back, so that a round never repeats
-    the ones before. Stops when a round changes no link, which happens when
-    every node is tied to its component's smallest node alone. No row for a node
-    without links.
+    the ones before. Stops when every node is tied to its component's smallest node
+    alone, which may hold from the start. No row for a node without links.
     """
     links = scratch.save(edges.where("a <> b")
                          .select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct())
-    state = None
-    while True:
-        now = links.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if now == state or not now[0]:
-            return links.select(F.col("u").alias("node"), F.col("v").alias("component")).union(
-                links.select("v", "v").distinct())
-        state = now
+    while not _unsettled(links).isEmpty():
         after = scratch.save(_small_star(_large_star(links)))
         scratch.drop(links)
         links = after
+    return links.select(F.col("u").alias("node"), F.col("v").alias("component")).union(links.select("v", "v").distinct())

@@ -7,12 +7,12 @@ with the smallest id stays.
 1. Documents with equal sets are one class, so exact copies cost one row each.
 2. The minima of 160 universal hashes form 40 bands of four. Two sets at the
    threshold share none of their bands with a probability of 3e-7.
-3. Documents of a band bucket are compared by one byte of each minimum. Only a
-   spanning forest of the similar pairs leaves the task, so a bucket of ``n``
-   documents gives at most ``n - 1`` rows for each of its blocks.
+3. Documents of a band bucket are compared by one byte of each minimum. Documents
+   that similar pairs connect leave the task as links to the smallest of them, so a
+   bucket of ``n`` documents gives at most ``n - 1`` rows for each of its blocks.
 4. These links' components are candidate groups. Within them every pair that is
-   not connected yet is compared on full sets, again leaving a spanning forest
-   of the confirmed links, whose components are the result.
+   not connected yet is compared on full sets. The confirmed links leave in the
+   same form, and their components are the result.
 
 Buckets and candidate groups above ``BLOCK`` documents are dealt out as pairs of
 blocks, so no task holds a whole large group.
@@ -80,18 +80,16 @@ class _Forest:
 
     def __init__(self, size: int):
         self.label = np.arange(size)
-        self.links: list[tuple[int, int]] = []
 
     def join(self, a: int, others: np.ndarray) -> None:
         for b in others.tolist():
             old, new = self.label[b], self.label[a]
             if old != new:
                 self.label[self.label == old] = new
-                self.links.append((a, b))
 
 
-def _bucket_links(marks: np.ndarray) -> list[tuple[int, int]]:
-    """A spanning forest of the rows whose estimated similarity is high enough."""
+def _bucket_labels(marks: np.ndarray) -> np.ndarray:
+    """Labels of the rows, equal for those that pairs of high estimated similarity connect."""
     forest = _Forest(len(marks))
     least = LEAST_ESTIMATE + (1 - LEAST_ESTIMATE) / 256
     for a in range(len(marks) - 1):
@@ -99,11 +97,11 @@ def _bucket_links(marks: np.ndarray) -> list[tuple[int, int]]:
         if len(rest):
             alike = np.count_nonzero(marks[rest] == marks[a], axis=1)
             forest.join(a, rest[alike >= least * marks.shape[1]])
-    return forest.links
+    return forest.label
 
 
-def _set_links(sets: list[np.ndarray]) -> list[tuple[int, int]]:
-    """A spanning forest of the rows whose full sets reach the threshold."""
+def _set_labels(sets: list[np.ndarray]) -> np.ndarray:
+    """Labels of the rows, equal for those that pairs at or above the threshold connect."""
     sizes = np.array([len(s) for s in sets])
     row = np.repeat(np.arange(len(sets)), sizes)
     _, column, seen = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
@@ -119,7 +117,7 @@ def _set_links(sets: list[np.ndarray]) -> list[tuple[int, int]]:
         if len(rest):
             both = np.bitwise_count(bits[rest] & bits[a]).sum(axis=1, dtype=np.int64)
             forest.join(a, rest[100 * both >= PERCENT * (sizes[rest] + sizes[a] - both)])
-    return forest.links
+    return forest.label
 
 
 def _links_in_groups(payload: str):
@@ -136,10 +134,13 @@ def _links_in_groups(payload: str):
                 if upto - at > 1:
                     if payload == "marks":
                         rows = np.frombuffer(b"".join(data[at:upto]), np.uint8).reshape(upto - at, -1)
-                        links = _bucket_links(rows)
+                        label = _bucket_labels(rows)
                     else:
-                        links = _set_links([np.frombuffer(d, np.uint64) for d in data[at:upto]])
-                    found.append(ids[at:upto][np.array(links, np.int64).reshape(-1, 2)])
+                        label = _set_labels([np.frombuffer(d, np.uint64) for d in data[at:upto]])
+                    least = np.full(upto - at, np.iinfo(np.int64).max)
+                    np.minimum.at(least, label, ids[at:upto])
+                    pairs = np.stack([ids[at:upto], least[label]], 1)
+                    found.append(pairs[pairs[:, 0] != pairs[:, 1]])
             pairs = np.concatenate(found) if found else np.zeros((0, 2), np.int64)
             yield pa.record_batch({"a": pa.array(pairs[:, 0]), "b": pa.array(pairs[:, 1])})
 

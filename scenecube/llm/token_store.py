@@ -35,18 +35,23 @@ SHARD_TOKENS = 2_000_000
 #: A pair is frequent when it makes up this share of a shard's ids.
 FREQUENT = 1 / 20_000
 _SLOTS = 1 << 18
-#: Cached pieces of text before the cache starts anew.
-MOST_PIECES = 300_000
+#: Slots of the table of encoded pieces (a power of two), and the most ids of a piece in it.
+PIECES = 1 << 21
+PIECE_IDS = 8
+_ALPHANUMERIC = np.array([b < 128 and chr(b).isalnum() for b in range(256)])
+_MARKS = np.array([0x20 < b < 0x7F and not chr(b).isalnum() for b in range(256)])
 
 _SHARDS = ("first_doc long, n_docs int, n_tokens long, doc_ids binary, doc_tokens binary, rules binary, "
            "lengths binary, symbols binary")
 
 
 class Encoder:
-    """Token ids of many texts, encoding each distinct piece of text once.
+    """Token ids of many texts, encoding frequent pieces of text once.
 
-    The tokenizer never joins what stands before a white space with what follows, so a text
-    is cut there, and the ids of its pieces in order are those of the text.
+    The tokenizer never joins what stands before a white space with what follows, nor a letter
+    or digit with the punctuation after it, so a text is cut there, and the ids of its pieces
+    in order are those of the text. Each piece has one slot in a table of fixed size, where the
+    latest piece stays; pieces of many ids are encoded anew each time.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -56,53 +61,60 @@ class Encoder:
         self.tokenizer.encode_special_tokens = True
         if self.tokenizer.get_vocab_size() > ID_LIMIT:
             raise ValueError(f"the tokenizer has more than {ID_LIMIT} ids")
-        self.clear()
-
-    def clear(self) -> None:
-        self.known: dict[int, int] = {}
-        self.ids = np.zeros(1 << 20, np.uint16)
-        self.first = np.zeros(1 << 18, np.int64)
-
-    def _learn(self, hashes: list[int], pieces: list[str]) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
-        n, at = len(self.known), self.first[len(self.known)]
-        ends = at + np.cumsum([len(f) for f in found])
-        while n + len(found) >= len(self.first):
-            self.first = np.concatenate([self.first, np.zeros_like(self.first)])
-        while ends[-1] > len(self.ids):
-            self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
-        self.ids[at:ends[-1]] = np.fromiter(chain.from_iterable(found), np.uint16)
-        self.first[n + 1:n + 1 + len(found)] = ends
-        self.known.update(zip(hashes, range(n, n + len(found))))
+        self.hashes = np.zeros(PIECES, np.uint64)
+        self.counts = np.zeros(PIECES, np.uint8)
+        self.ids = np.zeros((PIECES, PIECE_IDS), np.uint16)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids end to end, and how many each text has."""
         data, ends = W.buffers(texts)
         if not len(data):
             return np.zeros(0, np.uint16), np.zeros(len(texts), np.int64)
-        before = [np.concatenate([np.zeros(k, np.uint8), data[:-k]])[:len(data)] for k in (1, 2, 3)]
-        late = before[0] >= 0x80
-        # What precedes a cut must not be a white space itself, in any script.
-        solid = ((before[0] > 0x20) & ~late | late & (before[1] >= 0xC3) & (before[1] <= 0xDF)
-                 | late & (before[1] >= 0x80) & (before[1] < 0xC0) & (before[2] >= 0xE4) & (before[2] <= 0xED))
-        cut = W.WHITE[data] & solid
-        some = np.diff(ends) > 0
-        cut[ends[:-1][some]] = True
-        start = np.flatnonzero(cut)
+        start = _pieces(data, ends)
         end = np.r_[start[1:], len(data)]
-        hashes, at, place = np.unique(W.word_hashes(data, start, end), return_index=True, return_inverse=True)
-        if len(self.known) > MOST_PIECES:
-            self.clear()
-        keys = hashes.tolist()
-        new = [k for k, key in enumerate(keys) if key not in self.known]
-        if new:
-            raw = data.tobytes()
-            self._learn([keys[k] for k in new], [raw[start[i]:end[i]].decode() for i in at[new]])
-        piece = np.fromiter(map(self.known.__getitem__, keys), np.int64, len(keys))[place]
-        first, count = self.first[piece], self.first[piece + 1] - self.first[piece]
+        hashes = W.word_hashes(data, start, end)
+        slot = (hashes & np.uint64(PIECES - 1)).astype(np.int64)
+        known = (self.hashes[slot] == hashes) & (self.counts[slot] > 0)
+        count = self.counts[slot].astype(np.int64)
+
+        new, at, place = np.unique(hashes[~known], return_index=True, return_inverse=True)
+        at = np.flatnonzero(~known)[at]
+        raw = data.tobytes()
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(
+            [raw[a:b].decode() for a, b in zip(start[at].tolist(), end[at].tolist())], add_special_tokens=False)]
+        new_count = np.fromiter(map(len, found), np.int64, len(found))
+        new_first = np.cumsum(new_count) - new_count
+        new_ids = np.fromiter(chain.from_iterable(found), np.uint16, int(new_count.sum()))
+        count[~known] = new_count[place]
+
         total = np.r_[0, np.cumsum(count)]
-        borders = total[np.searchsorted(start, ends)]
-        return self.ids[W.ragged(first, count)], np.diff(borders)
+        ids = np.empty(total[-1], np.uint16)
+        ids[W.ragged(total[:-1][known], count[known])] = self.ids.reshape(-1)[W.ragged(slot[known] * PIECE_IDS, count[known])]
+        ids[W.ragged(total[:-1][~known], count[~known])] = new_ids[W.ragged(new_first[place], count[~known])]
+
+        short = np.flatnonzero(new_count <= PIECE_IDS)
+        slot, one = np.unique(slot[at[short]], return_index=True)
+        short = short[one]
+        self.hashes[slot], self.counts[slot] = new[short], new_count[short]
+        self.ids.reshape(-1)[W.ragged(slot * PIECE_IDS, new_count[short])] = new_ids[W.ragged(new_first[short], new_count[short])]
+        return ids, np.diff(total[np.searchsorted(start, ends)])
+
+
+def _pieces(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Where the pieces begin that the tokenizer treats apart."""
+    before = [np.concatenate([np.zeros(k, np.uint8), data[:-k]])[:len(data)] for k in (1, 2, 3)]
+    late = before[0] >= 0x80
+    # What precedes a white space must not be one itself, in any script.
+    solid = ((before[0] > 0x20) & ~late | late & (before[1] >= 0xC3) & (before[1] <= 0xDF)
+             | late & (before[1] >= 0x80) & (before[1] < 0xC0) & (before[2] >= 0xE4) & (before[2] <= 0xED))
+    cut = W.WHITE[data] & solid
+    # Latin-1 letters are 0xC3 and a second byte, but for the signs of multiplication and division.
+    letter = _ALPHANUMERIC[before[0]] | (before[1] == 0xC3) & late & (before[0] != 0x97) & (before[0] != 0xB7)
+    begins = cut | letter & _MARKS[data]
+    # A single line feed stands apart from the word after it.
+    begins[1:] |= cut[:-1] & (data[:-1] == 10) & (_ALPHANUMERIC[data[1:]] | (data[1:] == 0xC3))
+    begins[ends[:-1][np.diff(ends) > 0]] = True
+    return np.flatnonzero(begins)
 
 
 @lru_cache(maxsize=2)

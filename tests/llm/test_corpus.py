@@ -96,8 +96,8 @@ def test_repeated_passages_equal_brute_force(spark):
         assert got[i].text == " ".join(w for w, g in zip(found, gone) if not g)
 
 
-@settings(max_examples=60, deadline=None)
-@given(st.lists(st.text(alphabet="ab Z9'é\u00a0\u3000\n\t.!語<|>", max_size=40), max_size=6))
+@settings(max_examples=400, deadline=None)
+@given(st.lists(st.text(alphabet="abst Z9'é×÷\u0301\u00a0\u3000\u1680\u2028\x85\x1f\x7f\n\r\t.!…語<|>", max_size=40), max_size=6))
 def test_tokens_equal_those_of_whole_texts(texts):
     encoder = token_store._encoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     ids, counts = encoder.encode(pa.array(texts, pa.string()))

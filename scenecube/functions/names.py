@@ -49,11 +49,6 @@ def in_utc(time) -> Column:
     return F.to_utc_timestamp(_col(time), F.current_timezone())
 
 
-def product_baseline(product) -> Column:
-    """Processing baseline token such as ``N0510``."""
-    return name_token(product, 4)
-
-
 def pad_band(band) -> Column:
     """Pads two-character band names: ``B1`` -> ``B01``; ``B8A`` and ``B10`` stay."""
     b = _col(band)

@@ -110,14 +110,6 @@ def assign_time_index(winners: DataFrame, layout: DataFrame, stored_times: DataF
             .select("tile", "year", "band_group", "sensing_time", "product", "time_idx", "ct"))
 
 
-def scene_plan(rasters: DataFrame, layout: DataFrame, stored_times: DataFrame | None = None) -> DataFrame:
-    """Times to add to the cube, with the product chosen for each and its index."""
-    images = R.image_catalog(rasters, layout)
-    groups = group_completeness(images, layout)
-    winners = pick_winners(groups)
-    return assign_time_index(winners, layout, stored_times)
-
-
 def georef_table(images: DataFrame) -> DataFrame:
     """CRS, transform and image size per (tile, year, band_group)."""
     first = F.min(F.struct("crs", "gt", "height", "width"))
@@ -177,6 +169,17 @@ def write_planes(planes: DataFrame, root: str, mode: str = "append") -> None:
      .write.mode(mode).option("maxRecordsPerFile", PLANES_PER_FILE).partitionBy(*PARTITION_COLS).parquet(root))
 
 
+def write_compacted(planes: DataFrame, root: str) -> None:
+    """Writes planes with one file per tile, year, band group and time chunk.
+
+    Spatial chunks are sorted within the file instead of having folders of their own, so
+    that a reader of one chunk still skips the row groups of the others.
+    """
+    folders = ["tile", "year", "band_group"]
+    (planes.repartition(*folders, "ct").sortWithinPartitions(*folders, "ct", "cy", "cx", "time_idx", "band_idx")
+     .write.mode("errorifexists").partitionBy(*folders).parquet(root))
+
+
 def read_times(spark: SparkSession, root: str) -> DataFrame | None:
     path = f"{root}/_times"
     if not fs.exists(spark, path):

@@ -8,12 +8,6 @@ from pyspark.sql import functions as F
 from scenecube.functions import names as N
 
 
-def distinct_files(objects: DataFrame, roots=None) -> DataFrame:
-    """One row per (root, key); a repeated listing counts once, keeping the largest size."""
-    o = objects if roots is None else objects.filter(F.col("root").isin(list(roots)))
-    return o.groupBy("root", "key").agg(F.max("size").alias("size"), F.max("modified").alias("modified"))
-
-
 def scene_catalog(objects: DataFrame, root: str) -> DataFrame:
     """One row per product folder under ``root`` with fields parsed from its name and path."""
     keys = objects.filter(F.col("root") == root).select("key")

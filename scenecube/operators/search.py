@@ -72,16 +72,32 @@ def search_tiles(items: DataFrame, tiles, start, end) -> DataFrame:
                                     F.min("prefix").alias("prefix"))
 
 
-def daily_windows(spark, tiles, year_start: int, year_end: int) -> DataFrame:
-    """One UTC midnight-to-midnight window per tile and day of ``[year_start, year_end)``."""
-    if year_start >= year_end:
+def daily_windows(items: DataFrame, tiles=None, year_start: int | None = None, year_end: int | None = None) -> DataFrame:
+    """One window per tile and UTC day of ``[year_start, year_end)``, with its number of Level-1C items.
+
+    By default every catalogued tile and all years from the earliest to the latest item.
+    Days without items count 0. Items without a tile or a readable time count nowhere. Days
+    are UTC whatever the session's time zone.
+    """
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_seconds("datetime") / 86_400).cast("int"))
+    found = level1c(items, tiles).filter("tile IS NOT NULL").select("tile", "item_id", day.alias("day"))
+    if year_start is None or year_end is None:
+        span = found.agg(F.year(F.min("day")).alias("first"), (F.year(F.max("day")) + 1).alias("end")).first()
+        year_start = span.first if year_start is None else year_start
+        year_end = span.end if year_end is None else year_end
+    if year_start is not None and year_end is not None and year_start >= year_end:
         raise ValueError("year_start must be before year_end")
-    t = tiles if isinstance(tiles, DataFrame) else spark.createDataFrame([(x,) for x in tiles], "tile string")
-    days = F.sequence(F.make_date(F.lit(year_start), F.lit(1), F.lit(1)),
-                      F.date_sub(F.make_date(F.lit(year_end), F.lit(1), F.lit(1)), 1))
-    w = t.select("tile", F.explode(days).alias("day"))
-    return w.select("tile", "day", F.col("day").cast("timestamp").alias("window_start"),
-                    F.date_add("day", 1).cast("timestamp").alias("window_end"))
+    new_year = lambda year: F.make_date(F.lit(year).cast("int"), F.lit(1), F.lit(1))
+    if tiles is None:
+        known = found.select("tile").distinct()
+    else:
+        known = items.sparkSession.createDataFrame([(t,) for t in sorted(set(tiles))], "tile string")
+    calendar = known.select("tile", F.explode(F.sequence(new_year(year_start), F.date_sub(new_year(year_end), 1))).alias("day"))
+    counts = found.groupBy("tile", "day").agg(F.countDistinct("item_id").alias("n_items"))
+    midnight = lambda d: F.timestamp_seconds(F.unix_date(d).cast("bigint") * 86_400)
+    return calendar.join(counts, ["tile", "day"], "left").select(
+        "tile", midnight("day").alias("window_start"), midnight(F.date_add("day", 1)).alias("window_end"),
+        F.coalesce("n_items", F.lit(0)).alias("n_items"))
 
 
 def windowed_search(items: DataFrame, tiles, year_start: int, year_end: int) -> DataFrame:

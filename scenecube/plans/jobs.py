@@ -194,11 +194,6 @@ def _now():
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
 
-def sampled_requests(xml: DataFrame, rasters: DataFrame, n: int, size: int, side: int, seed: int = 42) -> DataFrame:
-    """Seeded patches for every tile with a tile document, asked for every year it has images."""
-    return sampled_requests_for(M.tile_extent(xml, side), rasters, n, size, side, seed)
-
-
 def sampled_requests_for(tiles: DataFrame, rasters: DataFrame, n: int, size: int, side: int,
                          seed: int = 42) -> DataFrame:
     """Seeded patches for ``tiles`` (``tile, x1, y1``), asked for every year the tile has images.

@@ -79,12 +79,6 @@ def archive_listing(spark, d, path: str = ""):
     return A.archive_listing(archive_members(spark, d), path)
 
 
-def archive_extract_bounds(spark, d):
-    """Final byte bounds of every range request (bytes need the archives themselves)."""
-    r = A.resolve_ranges(_t(spark, d, "range_requests"), archive_members(spark, d))
-    return r.select("request_id", "status", "from_byte", "to_byte", "n_bytes")
-
-
 def archive_validate(spark, d):
     """Structural checks per archive: counts, escaping and non-ASCII names, empty members, offsets."""
     return AR.archive_validate(_t(spark, d, "archive_entries"))
@@ -102,11 +96,6 @@ def storage_footprint(spark, d):
     return ST.storage_footprint(_t(spark, d, "storage_objects"))
 
 
-def storage_sync_plan(spark, d):
-    """Files to copy from the source bucket to the product mirror."""
-    return ST.storage_sync(_t(spark, d, "storage_objects"), SOURCE_ROOT, SAFE_ROOT)
-
-
 def file_size_histogram(spark, d):
     """50-bin size histogram per resolution of the per-scene stacks."""
     return ST.file_size_histogram(_t(spark, d, "storage_objects"), COG_ROOT, band_groups(_layout(spark, d)))
@@ -216,6 +205,11 @@ def stac_search(spark, d):
     return SE.stac_search(_t(spark, d, "catalog_items"), HOT_TILE, SEARCH_START, SEARCH_END)
 
 
+def daily_windows(spark, d):
+    """Intake calendar: items of every catalogued tile and UTC day, days without any included."""
+    return SE.daily_windows(_t(spark, d, "catalog_items"))
+
+
 def windowed_search(spark, d):
     """Daily windows of every catalogued tile over 2019 to 2024."""
     return SE.windowed_search(_t(spark, d, "catalog_items"), None, YEAR_START, YEAR_END).select(
@@ -327,8 +321,7 @@ def rechunk(spark, d, y_chunk: int = 24, x_chunk: int = 24, time_factor: int = 2
     tc = {g["band_group"]: g["time_chunk"] * time_factor for g in band_groups(layout)}
     out = C.rechunk(C.read_cube(spark, root), C.read_georef(spark, root), y_chunk, x_chunk, tc)
     dest = f"{session.work_dir(spark, 'rechunk')}/cube"
-    (out.repartition(*C.PARTITION_COLS).sortWithinPartitions(*C.PARTITION_COLS, "time_idx", "band_idx")
-     .write.mode("errorifexists").partitionBy(*C.PARTITION_COLS).parquet(dest))
+    C.write_compacted(out, dest)
     back = C.read_cube(spark, dest)
     return back.select("tile", "sensing_time", "band", "cy", "cx", "band_group", "time_idx", "ct", "row0", "col0",
                        "h", "w", "pixels")

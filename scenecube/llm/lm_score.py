@@ -7,34 +7,57 @@ rest of the corpus makes likely, low for noise.
 
 Counts cover the whole corpus. They are a table of n-grams split by hash; each
 block of documents sends its distinct n-grams there once, however often a phrase
-occurs in it, and gets their totals back.
+occurs in it, and gets their totals back. Texts and n-grams travel compressed.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scenecube.llm import words as W
 
-ORDER = 2
+ORDER = 3
 BACKOFF = 0.4
 #: Bytes of text in a block of documents.
 BLOCK_BYTES = 8 << 20
 
 
-def _block_words(table: pa.Table) -> tuple[pa.Table, np.ndarray, np.ndarray]:
-    """The documents of a block, the hash of each word and the number of its document."""
-    hashes, text, rows, at = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [], 0
-    for batch in W.slices(table.to_batches(), "text"):
+_PACKER, _UNPACKER = zstandard.ZstdCompressor(), zstandard.ZstdDecompressor()
+
+
+def _pack(numbers: np.ndarray) -> bytes:
+    """64-bit numbers, compressed with their lowest bytes first, then the next ones: high bytes are mostly zero."""
+    return _PACKER.compress(numbers.view(np.uint8).reshape(-1, 8).T.tobytes())
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    planes = np.frombuffer(_UNPACKER.decompress(packed), np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(planes.T).view(np.int64).ravel()
+
+
+def _pack_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        packed = [_PACKER.compress(text.as_buffer()) if text.is_valid else None for text in batch.column("text")]
+        yield pa.record_batch({"block": batch.column("block"), "doc_id": batch.column("doc_id"),
+                               "packed": pa.array(packed, pa.binary())})
+
+
+def _block_words(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of each word in a block of documents and the number of its document."""
+    hashes, text, at = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], 0
+    texts = pa.array([p and _UNPACKER.decompress(p) for p in table.column("packed").to_pylist()], pa.large_binary())
+    for batch in W.slices([pa.record_batch({"text": texts})], "text"):
         words = W.split_words(batch.column("text"), W.PUNCTUATION, fold=True)
         hashes.append(words.hashes)
         text.append(words.text + at)
-        rows.append(batch)
         at += batch.num_rows
-    return pa.Table.from_batches(rows, table.schema), np.concatenate(hashes), np.concatenate(text)
+    return np.concatenate(hashes), np.concatenate(text)
 
 
 def _grams(hashes: np.ndarray, text: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -50,13 +73,13 @@ def _cuts(keys: np.ndarray, parts: int) -> np.ndarray:
 
 def _collect(order: int, parts: int):
     def run(table: pa.Table) -> pa.Table:
-        _, hashes, text = _block_words(table)
+        hashes, text = _block_words(table)
         block = table.column("block")[0].as_py()
         rows = []
         for n in range(1, order + 1):
             keys, counts = np.unique(_grams(hashes, text, n)[1], return_counts=True)
             cuts = _cuts(keys, parts)
-            rows += [(p, n, block, keys[a:b].tobytes(), counts[a:b].astype(np.uint32).tobytes())
+            rows += [(p, n, block, _pack(np.diff(keys[a:b], prepend=np.uint64(0))), _pack(counts[a:b]))
                      for p, (a, b) in enumerate(zip(cuts[:-1], cuts[1:]))]
         part, n, blocks, keys, counts = zip(*rows)
         return pa.table({"part": pa.array(part, pa.int32()), "n": pa.array(n, pa.int32()),
@@ -68,20 +91,19 @@ def _collect(order: int, parts: int):
 
 def _add_up(table: pa.Table) -> pa.Table:
     """Totals of one part of the n-gram table, in the order in which each block sent its n-grams."""
-    sent = table.column("keys").to_pylist()
-    keys = np.frombuffer(b"".join(sent), np.uint64)
-    counts = np.frombuffer(b"".join(table.column("counts").to_pylist()), np.uint32)
-    _, place = np.unique(keys, return_inverse=True)
+    sent = [np.cumsum(_unpack(k)) for k in table.column("keys").to_pylist()]
+    counts = np.concatenate([_unpack(c) for c in table.column("counts").to_pylist()])
+    _, place = np.unique(np.concatenate(sent), return_inverse=True)
     totals = np.bincount(place, weights=counts)[place].astype(np.int64)
-    ends = np.cumsum([len(s) // 8 for s in sent])
+    ends = np.cumsum([len(s) for s in sent])
     return table.select(["part", "n", "block"]).append_column(
-        "totals", pa.array([t.tobytes() for t in np.split(totals, ends[:-1])], pa.binary())).append_column(
-        "words", pa.array(np.full(len(sent), counts.sum(dtype=np.int64))))
+        "totals", pa.array([_pack(t) for t in np.split(totals, ends[:-1])], pa.binary())).append_column(
+        "words", pa.array(np.full(len(sent), counts.sum())))
 
 
 def _score(order: int):
     def run(table: pa.Table, totals: pa.Table) -> pa.Table:
-        docs, hashes, text = _block_words(table)
+        docs, (hashes, text) = table.select(["doc_id"]), _block_words(table)
         totals = totals.sort_by([("n", "ascending"), ("part", "ascending")])
         level = totals.column("n").to_numpy()
         n_all = int(totals.column("words").to_numpy()[level == 1].sum())
@@ -90,7 +112,7 @@ def _score(order: int):
             start, grams = _grams(hashes, text, n)
             _, place = np.unique(grams, return_inverse=True)
             sent = totals.filter(pa.array(level == n)).column("totals").to_pylist()
-            total = np.frombuffer(b"".join(sent), np.int64)[place]
+            total = np.concatenate([_unpack(t) for t in sent])[place]
             _, here, own = np.unique(text[start] * np.int64(len(hashes) + 1) + place, return_inverse=True, return_counts=True)
             elsewhere.append(np.zeros(len(hashes), np.int64))
             elsewhere[-1][start] = total - own[here]
@@ -126,6 +148,7 @@ def backoff_scores(spark: SparkSession, docs: DataFrame, order: int = ORDER) ->
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = int(1 + size // BLOCK_BYTES)
     blocks = docs.select(F.pmod(F.xxhash64("doc_id"), F.lit(parts)).cast("int").alias("block"), "doc_id", "text")
+    blocks = blocks.mapInArrow(_pack_texts, "block int, doc_id long, packed binary")
     totals = (blocks.groupBy("block")
               .applyInArrow(_collect(order, parts), "part int, n int, block int, keys binary, counts binary")
               .groupBy("part", "n").applyInArrow(_add_up, "part int, n int, block int, totals binary, words long"))

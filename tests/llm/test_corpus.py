@@ -5,10 +5,12 @@ All texts are made up for the tests.
 
 from __future__ import annotations
 
+import math
 import os
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -145,6 +147,26 @@ def test_scores_prefer_what_other_documents_say(spark):
     assert got[4].log_score is None and got[5].n_words == 0
 
 
+def test_scores_equal_brute_force_with_two_words_of_context(spark):
+    texts = [*_texts(), "red fox ran", "old red fox", "fox ran home", "old red fox ran home"]
+    found = [re.findall("[0-9a-z\x80-\U0010ffff]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or "")) for t in texts]
+    own = [Counter(tuple(f[k:k + n]) for n in (1, 2, 3) for k in range(len(f) - n + 1)) for f in found]
+    total = sum(own, Counter())
+    got = {r.doc_id: r for r in lm_score.backoff_scores(spark, _docs(spark, texts)).collect()}
+    for i, f in enumerate(found):
+        rest, score = sum(map(len, found)) - len(f), 0.0
+        for k in range(len(f)):
+            grams = [tuple(f[a:k + 1]) for a in range(max(0, k - 2), k + 1)]
+            step = next((s for s, g in enumerate(grams) if total[g] > own[i][g]), None)
+            if step is None:
+                score += math.log(0.4 / rest) + (len(grams) - 1) * math.log(0.4)
+            else:
+                gram, context = grams[step], grams[step][:-1]
+                score += math.log((total[gram] - own[i][gram]) / (total[context] - own[i][context] if context else rest))
+                score += step * math.log(0.4)
+        assert got[i].n_words == len(f) and (got[i].log_score or 0.0) == pytest.approx(score)
+
+
 def test_address_rules_and_model(spark):
     urls = [None, "nonsense", "http://A.Example.org/es/1", "http://example.org/en/12", "http://xexample.org/es/", "x://org?q",
             "http://poker-jackpot.biz/en/1", "https://www.river-museum.biz/en/1"]

@@ -6,6 +6,7 @@ the whole notice. Each of 64 hashes is a band of its own: a window and a notice
 meet when any minimum agrees. Their similarity is above 1/4 for an exact copy, which
 is missed with a probability of 1e-8, and above 0.17 for a copy with three quarters
 of the shingles (5e-6). Where they meet, the notice's shingles are counted exactly.
+A notice of up to five words is a single shingle of its own length, which is looked up directly.
 """
 
 from __future__ import annotations
@@ -23,8 +24,58 @@ HASHES = 64
 LEAST_CONTAINED = 0.75
 _FILTER_BITS = 16
 
-#: Short notices as authors write them, by SPDX name.
-NOTICES = {
+#: What stands before the name of a licence.
+_LEADS = ("Licensed under", "Released under", "Distributed under", "under")
+
+#: Names of licences as they follow "under", by SPDX name; a name without a version stands for any.
+_NAMES = {
+    "MIT": ["the MIT License", "the MIT", "an MIT license", "MIT"],
+    "MIT-0": ["the MIT-0", "MIT-0", "the MIT No Attribution License"],
+    "ISC": ["the ISC License", "the ISC", "an ISC license", "ISC"],
+    "Apache": ["the Apache License", "an Apache license", "the Apache Software License"],
+    "BSD": ["the BSD License", "a BSD license", "a BSD-style license"],
+    "MPL": ["the Mozilla Public License", "the MPL"],
+    "Zlib": ["the zlib License", "the zlib/libpng License"],
+    "BSL-1.0": ["the Boost Software License", "the Boost Software License, Version 1.0"],
+    "Unlicense": ["the Unlicense"],
+    "WTFPL": ["the WTFPL", "the Do What The Fuck You Want To Public License"],
+    "OFL-1.1": ["the SIL Open Font License", "the SIL Open Font License, Version 1.1"],
+    "CC0-1.0": ["CC0", "CC0 1.0", "the CC0 1.0 Universal", "a CC0 license", "the Creative Commons Zero",
+                "the Creative Commons CC0 1.0 Universal"],
+}
+for _v in ("1.1", "2.0"):
+    _NAMES[f"Apache-{_v}"] = [f"the Apache License, Version {_v}", f"the Apache License {_v}", f"the Apache {_v}", f"Apache {_v}",
+                              f"the Apache License v{_v}", f"the Apache Software License, Version {_v}"]
+    _NAMES[f"MPL-{_v}"] = [f"the Mozilla Public License, v. {_v}", f"the Mozilla Public License, version {_v}",
+                           f"the Mozilla Public License {_v}", f"the Mozilla Public License v{_v}", f"the MPL {_v}", f"MPL {_v}"]
+for _v in ("1.0", "2.0"):
+    _NAMES[f"EPL-{_v}"] = [f"the Eclipse Public License, version {_v}", f"the Eclipse Public License {_v}",
+                           f"the Eclipse Public License v{_v}", f"the Eclipse Public License v. {_v}", f"the EPL {_v}", f"EPL {_v}"]
+for _n, _word in (("2", "Simplified"), ("3", "New"), ("3", "Modified"), ("3", "Revised"), ("4", "Original")):
+    _NAMES.setdefault(f"BSD-{_n}-Clause", [f"{_a}{_name}" for _a in ("the ", "a ", "") for _name in (
+        f"BSD {_n}-Clause", f"{_n}-Clause BSD")]).append(f"the {_word} BSD License")
+for _code, _name, _versions in (("GPL", "General", ("1.0", "2.0", "3.0")), ("LGPL", "Lesser General", ("2.1", "3.0")),
+                                ("LGPL", "Library General", ("2.0",)), ("AGPL", "Affero General", ("3.0",))):
+    _NAMES.setdefault(_code, [f"the {_code}", f"the GNU {_code}", _code]).append(f"the GNU {_name} Public License")
+    for _v in _versions:
+        _short = _v.removesuffix(".0")
+        _NAMES[f"{_code}-{_v}"] = [f"{_long}{_sep}{_number}" for _number in dict.fromkeys((_short, _v)) for _long in (
+            f"the GNU {_name} Public License", f"the GNU {_code}", f"the {_code}", _code) for _sep in (" version ", " v", " ")]
+        _NAMES[f"{_code}-{_v}"] += [f"{_a}{_code}v{_number}" for _number in dict.fromkeys((_short, _v)) for _a in ("the GNU ", "the ", "")]
+        _NAMES[f"{_code}-{_v}"].append(f"version {_short} of the GNU {_name} Public License")
+for _code, _name in (("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-NC", "Attribution-NonCommercial"),
+                     ("BY-ND", "Attribution-NoDerivatives"), ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+                     ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives")):
+    _spellings = dict.fromkeys((_name, _name.replace("NoDerivatives", "NoDerivs"),
+                                _name.replace("eA", "e A").replace("nC", "n C").replace("oD", "o D")))
+    _NAMES[f"CC-{_code}"] = [f"{_a}CC {_code}" for _a in ("", "a ", "the ")] + [
+        f"{_a} Creative Commons {_long} License" for _a in ("a", "the") for _long in _spellings]
+    for _v in ("1.0", "2.0", "2.5", "3.0", "4.0"):
+        _NAMES[f"CC-{_code}-{_v}"] = [f"{_a}CC {_code} {_v}" for _a in ("", "a ", "the ")] + [
+            f"{_a} Creative Commons {_long} {_v}" for _a in ("a", "the") for _long in _spellings]
+
+#: Whole sentences of notices, by SPDX name.
+_SENTENCES = {
     "MIT": ["Released under the MIT License.", "This project is licensed under the MIT License.",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
             "documentation files, to deal in the Software without restriction"],
@@ -50,7 +101,22 @@ NOTICES = {
                      "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
     "CC-BY-ND-4.0": ["Licensed under CC BY-ND 4.0.",
                      "licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License."],
+    "ISC": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+            "granted, provided that the above copyright notice and this permission notice appear in all copies."],
+    "Unlicense": ["This is free and unencumbered software released into the public domain."],
+    "All-rights-reserved": ["All rights reserved."],
 }
+for _kind, _name, _v in (("program", "GPL", "2.0"), ("program", "GPL", "3.0"), ("library", "LGPL", "2.1"), ("library", "LGPL", "3.0"),
+                         ("program", "AGPL", "3.0")):
+    _long = {"GPL": "General", "LGPL": "Lesser General", "AGPL": "Affero General"}[_name]
+    _SENTENCES.setdefault(f"{_name}-{_v}", []).append(
+        f"This {_kind} is free software: you can redistribute it and/or modify it under the terms of the GNU {_long} Public License "
+        f"as published by the Free Software Foundation, either version {_v.removesuffix('.0')} of the License")
+
+#: Notices as authors write them, by SPDX name.
+NOTICES = {name: [*_SENTENCES.get(name, []), *(f"{lead} {n}" for n in _NAMES.get(name, []) for lead in _LEADS),
+                  *([f"SPDX-License-Identifier: {name}"] if name != "All-rights-reserved" else [])]
+           for name in {**_SENTENCES, **_NAMES}}
 
 _K = np.arange(1, 2 * HASHES + 1, dtype=np.uint64)
 _FACTOR, _SHIFT = (W.mix(_K * np.uint64(W._ODD)) | np.uint64(1)).reshape(2, -1)
@@ -62,11 +128,18 @@ class Templates:
     def __init__(self, notices: dict[str, list[str]]):
         self.names = [name for name, texts in notices.items() for _ in texts]
         words = W.split_words(pa.array([t for texts in notices.values() for t in texts], pa.string()), W.PUNCTUATION, fold=True)
-        if (words.counts < SHINGLE).any():
-            raise ValueError(f"a notice needs at least {SHINGLE} words")
+        if not words.counts.all():
+            raise ValueError("a notice needs at least one word")
         self.sets = W.shingle_sets(words, SHINGLE)
-        width = [1 << (len(s) - 1).bit_length() for s in self.sets]
-        self.classes = {w: np.flatnonzero(np.array(width) == w) for w in sorted(set(width))}
+        #: Notices of up to five words by their number of words: hashes in order, and the notice of each.
+        self.short = {}
+        for n in range(1, SHINGLE + 1):
+            some = np.flatnonzero(words.counts == n)
+            if len(some):
+                hashes, first = np.unique(np.concatenate([self.sets[t] for t in some]), return_index=True)
+                self.short[n] = hashes, some[first]
+        width = np.array([1 << (len(s) - 1).bit_length() for s in self.sets]) * (words.counts > SHINGLE)
+        self.classes = {w: np.flatnonzero(width == w) for w in np.unique(width[width > 0]).tolist()}
         self.minima = {w: np.array([[(self.sets[t] * f + s).min() for t in some] for f, s in zip(_FACTOR, _SHIFT)])
                        for w, some in self.classes.items()}
 
@@ -86,27 +159,41 @@ class Templates:
                 known = np.zeros(1 << _FILTER_BITS, bool)
                 known[least >> shift] = True
                 near = np.flatnonzero(known[window >> shift])
-                for t, value in zip(notices, least):
-                    found.update((int(t), int(j) * width, (int(j) + 2) * width) for j in near[window[near] == value])
+                order = np.argsort(least)
+                begin, end = (np.searchsorted(least[order], window[near], side) for side in ("left", "right"))
+                met = notices[order[W.ragged(begin, end - begin)]]
+                found.update((t, j * width, (j + 2) * width) for t, j in zip(met.tolist(), np.repeat(near, end - begin).tolist()))
         return found
 
+    def exact(self, words: W.Words) -> Iterator[tuple[int, int, int]]:
+        """``(notice, first word, number of words)`` of every short notice."""
+        for n, (hashes, notices) in self.short.items():
+            start = W.sequence_starts(words, n)
+            known = np.zeros(1 << _FILTER_BITS, bool)
+            known[hashes >> np.uint64(64 - _FILTER_BITS)] = True
+            found = W.sequence_hashes(words.hashes, n)[start]
+            near = np.flatnonzero(known[found >> np.uint64(64 - _FILTER_BITS)])
+            place = np.minimum(np.searchsorted(hashes, found[near]), len(hashes) - 1)
+            same = hashes[place] == found[near]
+            yield from ((t, at, n) for t, at in zip(notices[place[same]].tolist(), start[near[same]].tolist()))
+
 
 def _scan(templates):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: Templates = templates.value
         for batch in W.slices(batches, "text"):
             words = W.split_words(batch.column("text"), W.PUNCTUATION, fold=True)
-            start = W.sequence_starts(words, SHINGLE)
+            of, start = words.text, W.sequence_starts(words, SHINGLE)
             shingles = W.sequence_hashes(words.hashes, SHINGLE)[start]
-            text = words.text[start]
-            matches = set()
+            text = of[start]
+            matches = {(int(of[at]), -1.0, -n, at, at + n, notice) for notice, at, n in known.exact(words)}
             for notice, begin, end in known.places(shingles) if len(shingles) else ():
                 hits = begin + np.flatnonzero(np.isin(shingles[begin:end], known.sets[notice]))
                 for doc in np.unique(text[hits]):
                     own = hits[text[hits] == doc]
                     share = len(np.unique(shingles[own])) / len(known.sets[notice])
                     if share >= LEAST_CONTAINED:
-                        matches.add((int(doc), -share, -len(own), int(start[own[0]]), int(start[own[-1]]) + SHINGLE, notice))
+                        matches.add((int(doc), -share, 1 - SHINGLE - len(own), int(start[own[0]]), int(start[own[-1]]) + SHINGLE, notice))
             rows, taken = [], {}
             for doc, share, _, begin, end, notice in sorted(matches):
                 # Notices resemble each other: the best match keeps its place.
@@ -125,7 +212,8 @@ def _scan(templates):
 def find_licenses(spark: SparkSession, docs: DataFrame, notices: dict[str, list[str]] | None = None) -> DataFrame:
     """``doc_id, license, first_word, n_words, contained``: every licence notice in ``docs(doc_id, text)``.
 
-    ``contained`` is the share of the notice's five-word shingles that stand there, at least 0.75.
+    ``contained`` is the share of the notice's five-word shingles that stand there, at least 0.75; a notice of
+    up to five words has to stand there whole.
     Where notices overlap, only the best match is kept. Words are runs of letters, digits and
     non-ASCII characters, with A-Z in lower case. Documents without a notice, null and
     empty ones have no row; repeated rows give repeated results.

@@ -186,6 +186,18 @@ def test_licence_notices_in_long_and_short_texts(spark):
     assert got == {(0, "CC-BY-NC-4.0", 3000), (1, "MIT", 0), (5, "GPL-3.0", 0)}
 
 
+@pytest.mark.parametrize("text, name, first, size", [
+    ("All rights reserved.", "All-rights-reserved", 0, 3), ("Licensed under the MIT License.", "MIT", 0, 5),
+    ("Photo by A. B., licensed under CC BY 3.0.", "CC-BY-3.0", 4, 6), ("It is free under the ISC licence.", "ISC", 3, 3),
+    ("distributed under the GNU Lesser General Public License, version 2.1", "LGPL-2.1", 0, 11),
+    ("licensed under the GNU General Public License, version 9", "GPL", 0, 7), ("under the GPLv3+", "GPL-3.0", 0, 3),
+    ("# SPDX-License-Identifier: BSD-3-Clause", "BSD-3-Clause", 0, 6),
+    ("under a Creative Commons Attribution-Share Alike 3.0 Unported License", "CC-BY-SA-3.0", 0, 9)])
+def test_usual_wordings_of_licence_notices(spark, text, name, first, size):
+    got = licenses.find_licenses(spark, _docs(spark, [text, "all rights", "reserved"])).collect()
+    assert [(r.doc_id, r.license, r.first_word, r.n_words, r.contained) for r in got] == [(0, name, first, size, 1.0)]
+
+
 def test_fingerprints_of_edited_texts(spark):
     texts = _texts()
     got = {r.doc_id: r for r in fingerprints.compare_with_edits(_docs(spark, texts)).collect()}

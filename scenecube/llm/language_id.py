@@ -28,7 +28,9 @@ SAMPLE_DOCS, SAMPLE_CHARS = 96, 1500
 #: Texts are packed in blocks, so that the dictionary counts as much at the end of a long one.
 BLOCK = 4096
 LEVEL = 7
-LEAST_LEAD = 0.002
+#: Of texts of 100 random words or of shuffled letters, 95 % or so have a smaller lead; of labelled documents
+#: that taught nothing, 2 in 1,000 do, and their language was wrong.
+LEAST_LEAD = 0.025
 #: Shorter texts are not rejected for a narrow lead: a few words seldom tell languages apart.
 LEAST_BYTES = 64
 

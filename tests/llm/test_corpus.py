@@ -140,6 +140,22 @@ def test_language_of_held_out_documents(spark, data_root):
     assert {(r.lang_pred, r.score, r.rejected) for r in odd} == {("und", 0.0, True)}
 
 
+def test_gibberish_has_no_language_and_prose_has_one(spark, data_root):
+    docs = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet"))
+    held = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(5)) == 0
+    dictionaries = language_id.learn_dictionaries(docs.where(~held))
+    prose = [r.text for r in docs.where(held & (F.length("text") > 600)).orderBy("doc_id").collect()]
+    # Made up for the test: random words, and prose whose letters are shuffled.
+    draw = random.Random(3)
+    words_only = [" ".join("".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=draw.randint(2, 9))) for _ in range(100))
+                  for _ in range(200)]
+    shuffled = [re.sub(r"[^\W\d_]", lambda m, left=iter(draw.sample(letters, len(letters))): next(left), text)
+                for text in prose for letters in [re.findall(r"[^\W\d_]", text)]]
+    share = [language_id.identify_language(spark, _docs(spark, texts), dictionaries).agg(F.avg(F.col("rejected").cast("int"))).first()[0]
+             for texts in (words_only, shuffled, prose)]
+    assert share[0] > 0.95 and share[1] > 0.85 and share[2] < 0.01, share
+
+
 def test_scores_prefer_what_other_documents_say(spark):
     texts = ["the cat sat on the mat", "the cat sat on the mat", "mat the on sat cat the", "zebra quark", None, ""]
     got = {r.doc_id: r for r in lm_score.backoff_scores(spark, _docs(spark, texts)).collect()}

@@ -131,6 +131,9 @@ class Templates:
         if not words.counts.all():
             raise ValueError("a notice needs at least one word")
         self.sets = W.shingle_sets(words, SHINGLE)
+        every = W.sequence_hashes(words.hashes, SHINGLE)
+        #: Where in its notice each shingle of a set stands first.
+        self.order = [np.unique(every[a:max(a, b - SHINGLE + 1)], return_index=True)[1] for a, b in zip(words.first[:-1], words.first[1:])]
         #: Notices of up to five words by their number of words: hashes in order, and the notice of each.
         self.short = {}
         for n in range(1, SHINGLE + 1):
@@ -165,6 +168,16 @@ class Templates:
                 found.update((t, j * width, (j + 2) * width) for t, j in zip(met.tolist(), np.repeat(near, end - begin).tolist()))
         return found
 
+    def contained(self, notice: int, shingles: np.ndarray) -> float:
+        """The share of a notice's shingles that are among ``shingles``, which are all its own."""
+        return len(np.unique(shingles)) / len(self.sets[notice])
+
+    def copies(self, notice: int, shingles: np.ndarray, hits: np.ndarray) -> list[np.ndarray]:
+        """``hits`` cut where the notice starts again, or whole if no piece holds enough of it, as when its clauses were moved."""
+        place = self.order[notice][np.searchsorted(self.sets[notice], shingles[hits])]
+        pieces = np.split(hits, np.flatnonzero(np.diff(place) <= 0) + 1)
+        return [p for p in pieces if self.contained(notice, shingles[p]) >= LEAST_CONTAINED] or [hits]
+
     def exact(self, words: W.Words) -> Iterator[tuple[int, int, int]]:
         """``(notice, first word, number of words)`` of every short notice."""
         for n, (hashes, notices) in self.short.items():
@@ -190,9 +203,10 @@ def _scan(templates):
             for notice, begin, end in known.places(shingles) if len(shingles) else ():
                 hits = begin + np.flatnonzero(np.isin(shingles[begin:end], known.sets[notice]))
                 for doc in np.unique(text[hits]):
-                    own = hits[text[hits] == doc]
-                    share = len(np.unique(shingles[own])) / len(known.sets[notice])
-                    if share >= LEAST_CONTAINED:
+                    for own in known.copies(notice, shingles, hits[text[hits] == doc]):
+                        share = known.contained(notice, shingles[own])
+                        if share < LEAST_CONTAINED:
+                            continue
                         matches.add((int(doc), -share, 1 - SHINGLE - len(own), int(start[own[0]]), int(start[own[-1]]) + SHINGLE, notice))
             rows, taken = [], {}
             for doc, share, _, begin, end, notice in sorted(matches):

@@ -214,6 +214,13 @@ def test_usual_wordings_of_licence_notices(spark, text, name, first, size):
     assert [(r.doc_id, r.license, r.first_word, r.n_words, r.contained) for r in got] == [(0, name, first, size, 1.0)]
 
 
+def test_copies_of_a_licence_notice_in_a_row_are_all_found(spark):
+    line = "This work is licensed under the GNU General Public License, version 3."
+    got = licenses.find_licenses(spark, _docs(spark, [f"{line} {line}", f"x {line}\n{line} y {line}"])).collect()
+    assert sorted((r.doc_id, r.license, r.first_word, r.n_words) for r in got) == [
+        (0, "GPL-3.0", 0, 12), (0, "GPL-3.0", 12, 12), (1, "GPL-3.0", 1, 12), (1, "GPL-3.0", 13, 12), (1, "GPL-3.0", 26, 12)]
+
+
 def test_fingerprints_of_edited_texts(spark):
     texts = _texts()
     got = {r.doc_id: r for r in fingerprints.compare_with_edits(_docs(spark, texts)).collect()}

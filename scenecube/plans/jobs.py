@@ -152,8 +152,8 @@ def load_benchmark(spark: SparkSession, requests: DataFrame, loaders: dict, repe
     """Time each loader on a batch of patch requests: one warm-up, then ``repeats`` timed runs.
 
     ``loaders`` maps a format name to a function of the requests returning a
-    patch series DataFrame. Every run executes the whole series (a distributed
-    count); shapes are (times, bands, rows, columns) per band group. The log is
+    patch series DataFrame. Every run loads and assembles all pixels
+    of the series in the tasks; shapes are (times, bands, rows, columns) per band group. The log is
     rewritten after each repeat, like the run logs it is modelled on.
     """
     run_id = run_id or f"{int(time.time() * 1000):016d}"
@@ -162,11 +162,11 @@ def load_benchmark(spark: SparkSession, requests: DataFrame, loaders: dict, repe
     first = requests.select("tile", "year").limit(1).collect()
     tile, year = (first[0].tile, first[0].year) if first else (None, None)
     for fmt, load in loaders.items():
-        load(requests).count()  # warm-up, not logged
+        _load_all(load(requests))  # warm-up, not logged
         durations = []
         for _ in range(repeats):
             t0 = time.perf_counter()
-            load(requests).count()
+            _load_all(load(requests))
             durations.append(time.perf_counter() - t0)
             shapes = _shapes(load(requests)) if not durations[:-1] else results[storage_name][fmt][1]
             results[storage_name][fmt] = (list(durations), shapes)
@@ -182,6 +182,11 @@ def load_benchmark(spark: SparkSession, requests: DataFrame, loaders: dict, repe
     return spark.createDataFrame(rows, LOG_SCHEMA)
 
 
+def _load_all(series_df: DataFrame) -> None:
+    """Computes every column of every row and keeps none; a count would leave the pixels out."""
+    series_df.write.format("noop").mode("overwrite").save()
+
+
 def _shapes(series_df: DataFrame) -> dict:
     g = series_df.groupBy("band_group").agg(
         F.count_distinct("sensing_time").alias("t"), F.count_distinct("band").alias("b"),

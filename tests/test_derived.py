@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import frames
-from scenecube.plans import queries, reference
+from scenecube.plans import jobs, queries, reference
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
@@ -64,3 +64,11 @@ def test_layout_footprint_counts_every_stored_file(spark, data_root):
         assert got[name].bytes == sum(os.path.getsize(p) for p in paths)
     assert got["archives"].data_files == len([p for p in os.listdir(roots["archives"]) if p.endswith(".zip")]) + \
         len([f for d, _, fs in os.walk(os.path.join(roots["archives"], "_index")) for f in fs if f.endswith(".parquet")])
+
+
+def test_load_benchmark_times_the_pixels(spark):
+    requests = spark.createDataFrame([("32TQM", 2020)], "tile string, year int")
+    series = requests.selectExpr("'10m' AS band_group", "timestamp'2020-01-01' AS sensing_time", "'B02' AS band", "1 AS h", "1 AS w")
+    loaders = {"cube": lambda _: series.withColumn("pixels", F.raise_error(F.lit("pixels were assembled")))}
+    with pytest.raises(Exception, match="pixels were assembled"):
+        jobs.load_benchmark(spark, requests, loaders, repeats=1)

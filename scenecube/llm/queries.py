@@ -1,7 +1,7 @@
 """The corpus operators over whole tables: each function takes ``(spark, folder)``.
 
-``folder`` holds ``documents`` (doc_id, text, lang, source), ``pages`` (page_id, url) and
-``benchmark`` (item_id, text) as Parquet tables.
+``folder`` holds ``documents`` (doc_id, text, lang, source), ``pages`` (page_id, url),
+``benchmark`` (item_id, text) and ``embeddings`` (vec_id, embedding) as Parquet tables.
 """
 
 from __future__ import annotations
@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scenecube.llm import (decontaminate, fingerprints, language_id, licenses, lm_score, mixing, near_dedup, repeats,
-                           token_store, url_filter)
+from scenecube.llm import (decontaminate, fill_middle, fingerprints, language_id, licenses, lm_score, mixing, near_dedup,
+                           repeats, substrings, token_store, url_filter, whitening)
 from scenecube.llm.tables import load
 
 #: Rules for hosts (with subdomains) and paths that come before the address model.
@@ -82,3 +82,23 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold items of the benchmark."""
     return decontaminate.find_leaks(spark, load(spark, folder, "documents"), load(spark, folder, "benchmark"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The embeddings in their 32 strongest directions, without correlation and at equal scale."""
+    found = whitening.whiten(load(spark, folder, "embeddings"))
+    return found.withColumn("deviation", F.expr("try_cast(deviation AS bigint)"))
+
+
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document when all strings of 200 bytes that occur twice are removed."""
+    return substrings.drop_repeated_strings(spark, load(spark, folder, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def middle_filling(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents as fill-in-the-middle texts, with checksums of these and of the texts rebuilt from them."""
+    found = fill_middle.fill_in_middle(load(spark, folder, "documents"))
+    return found.select("doc_id", F.col("n_units").alias("n"), "form", F.col("prefix_units").alias("prefix_chars"),
+                        F.col("middle_units").alias("middle_chars"), F.sha2("output", 256).alias("output_sha256"),
+                        F.sha2(fill_middle.restored(), 256).alias("restored_sha256"))

@@ -28,6 +28,7 @@ from scenecube import fs
 from scenecube.functions import arrays
 from scenecube.operators.common import bounded_broadcast
 from scenecube.sources import rasters as R
+from scenecube.sources.images import planes_of_files
 
 PARTITION_COLS = ["tile", "year", "band_group", "cy", "cx"]
 
@@ -146,6 +147,15 @@ def planes_for_plan(rasters: DataFrame, layout: DataFrame, plan: DataFrame) -> D
     return planes.select(*CUBE_COLUMNS)
 
 
+def planes_of_band_files(files: DataFrame, layout: DataFrame, plan: DataFrame, reader) -> DataFrame:
+    """Like :func:`planes_for_plan`, cut from image files (``path, product, band``) strip by strip."""
+    lay = F.broadcast(layout.select("band", "band_group", "band_idx", "y_chunk", "x_chunk"))
+    todo = (files.select("path", "product", "band").join(lay, "band")
+            .join(bounded_broadcast(plan), ["product", "band_group"]))
+    tasks = write_tasks(files.sparkSession)
+    return planes_of_files(todo.repartition(tasks, "path"), reader).repartition(tasks, *PARTITION_COLS).select(*CUBE_COLUMNS)
+
+
 def write_tasks(spark: SparkSession) -> int:
     """Tasks for a partitioned write: a few per core.
 
@@ -195,11 +205,12 @@ def read_georef(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cube_write(spark: SparkSession, rasters: DataFrame, layout: DataFrame, root: str,
-               order: str = "name", pixel_source=None) -> DataFrame:
+               order: str = "name", planes_of=None) -> DataFrame:
     """Build a new cube at ``root`` from all images and return its time axis.
 
     The plan (which product fills each time, and its index) is decided on
     metadata and saved first; then pixels are read once, cut and written.
+    ``planes_of`` gives the planes of a plan where ``rasters`` has no pixels.
     """
     images = R.image_catalog(rasters, layout)
     groups = group_completeness(images, layout)
@@ -209,14 +220,13 @@ def cube_write(spark: SparkSession, rasters: DataFrame, layout: DataFrame, root:
     plan = spark.read.parquet(plan_path)
     # Appended: a rerun after a stop adds rows equal to those already there.
     georef_table(images).write.mode("append").parquet(f"{root}/_georef")
-    source = pixel_source(plan) if pixel_source else rasters
-    write_planes(planes_for_plan(source, layout, plan), root, mode="append")
+    write_planes(planes_of(plan) if planes_of else planes_for_plan(rasters, layout, plan), root, mode="append")
     plan.write.mode("append").parquet(f"{root}/_times")
     return read_times(spark, root)
 
 
 def cube_append(spark: SparkSession, rasters: DataFrame, layout: DataFrame, root: str,
-                order: str = "name", pixel_source=None) -> DataFrame:
+                order: str = "name", planes_of=None) -> DataFrame:
     """Append a batch of images to the cube at ``root``, adding only unseen times.
 
     Skips are decided on metadata before any image is read. Stored data always
@@ -228,7 +238,7 @@ def cube_append(spark: SparkSession, rasters: DataFrame, layout: DataFrame, root
     images = R.image_catalog(rasters, layout)
     georef_new = georef_table(images)
     if stored is None and not fs.exists(spark, f"{root}/_georef"):
-        return cube_write(spark, rasters, layout, root, order=order, pixel_source=pixel_source)
+        return cube_write(spark, rasters, layout, root, order=order, planes_of=planes_of)
     groups = group_completeness(images, layout)
     winners = pick_winners(groups, order)
     if stored is None:  # a first write stopped before its time axis existed: all its planes are resumed
@@ -247,12 +257,14 @@ def cube_append(spark: SparkSession, rasters: DataFrame, layout: DataFrame, root
     plan = spark.read.parquet(plan_path)
     if plan.limit(1).count() == 0:
         return stored
-    # Folders of a stopped first append are not on the time axis yet, so all are opened.
-    existing_keys = read_cube(spark, root, tile_years=touched, all_folders=True,
-                              columns=["tile", "band_group", "sensing_time", "band", "cy", "cx"])
-    source = pixel_source(plan) if pixel_source else rasters
-    planes = planes_for_plan(source, layout, plan)
-    planes = planes.join(existing_keys, ["tile", "band_group", "sensing_time", "band", "cy", "cx"], "left_anti")
+    planes = planes_of(plan) if planes_of else planes_for_plan(rasters, layout, plan)
+    time = ["tile", "band_group", "sensing_time"]
+    if resumed.limit(1).count():
+        # Only times that a stopped run left half written can have planes already. Their folders may
+        # not be on the time axis yet, so all are opened.
+        key = [*time, "band", "cy", "cx"]
+        written = read_cube(spark, root, tile_years=touched, all_folders=True, columns=key)
+        planes = planes.join(written.join(bounded_broadcast(resumed.select(*time)), time, "left_semi"), key, "left_anti")
     old_geo = read_georef(spark, root)
     georef_new.join(old_geo.select("tile", "year", "band_group"), ["tile", "year", "band_group"], "left_anti") \
         .write.mode("append").parquet(f"{root}/_georef")

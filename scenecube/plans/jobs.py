@@ -7,13 +7,15 @@ stored table must be read back) and takes every location as an argument.
 from __future__ import annotations
 
 import json
+import os
 import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from scenecube import fs
+from scenecube import fs, session
+from scenecube.functions import names as N
 from scenecube.operators import cube as C
 from scenecube.operators import patches as P
 from scenecube.operators import scene_store as SS
@@ -21,7 +23,7 @@ from scenecube.operators import scenes as S
 from scenecube.operators import search, series, storage, transfer
 from scenecube.operators.common import band_groups, bounded_broadcast
 from scenecube.sources import logs
-from scenecube.sources import metadata as M
+from scenecube.sources.images import NpyBand, read_headers
 
 
 # ---------------------------------------------------------------------------
@@ -119,6 +121,29 @@ def safe_to_cube_ingest(spark: SparkSession, objects: DataFrame, rasters: DataFr
     return cube, counts, missing
 
 
+def cube_from_band_files(spark: SparkSession, objects: DataFrame, layout: DataFrame, root: str, cube_root: str,
+                         reader=NpyBand) -> DataFrame:
+    """Builds or extends the cube at ``cube_root`` from the image files of the products under ``root``.
+
+    ``objects`` lists the files (``root, key``). Each band is the file in the first granule whose name
+    ends with the band; ``reader`` opens it. Only headers are read for the plan, then the files of
+    planned products, strip by strip. Products that lack a file are left out of its band group
+    and reported in ``<cube_root>/_missing/run=<id>``. A rerun adds nothing. Returns the cube's planes.
+    """
+    bands = [b for g in band_groups(layout) for b in g["bands"]]
+    files = S.band_file_resolve(objects, layout, root, bands, extension=reader.suffix).select("product", "band", "band_group", "path")
+    work = session.work_dir(spark, "band-files")
+    files.write.parquet(f"{work}/resolved")
+    files = spark.read.parquet(f"{work}/resolved")
+    (files.filter("path IS NULL").select("product", N.product_tile("product").alias("tile"), "band_group", "band")
+     .write.parquet(f"{cube_root}/_missing/run={os.path.basename(work)}"))
+    files = files.filter("path IS NOT NULL").select("path", "product", "band").withColumn("modified", F.lit(None).cast("timestamp"))
+    read_headers(files.repartition("path"), reader).write.parquet(f"{work}/headers")
+    C.cube_append(spark, spark.read.parquet(f"{work}/headers"), layout, cube_root,
+                  planes_of=lambda plan: C.planes_of_band_files(files, layout, plan, reader))
+    return C.read_cube(spark, cube_root)
+
+
 def safe_to_scene_store(spark: SparkSession, rasters: DataFrame, xml: DataFrame, layout: DataFrame,
                         root: str) -> DataFrame:
     """Orbit filter, band order, tags, overviews, metadata copy and partitioned write."""

@@ -10,12 +10,14 @@ from pyspark.sql import SparkSession
 
 # Settings that matter for this workload. Image rows are large, so the columnar
 # reader and Arrow batches are kept small; AQE coalesces the small shuffles of
-# metadata joins and splits skewed ones.
+# metadata joins and splits skewed ones. Column vectors outside the heap let a task read a
+# full-size image (120 million pixels in one row) with a 2 GiB heap.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.columnVector.offheap.enabled": "true",
     "spark.sql.parquet.columnarReaderBatchSize": "256",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "64",
     "spark.sql.parquet.compression.codec": "zstd",

@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scenecube.functions import arrays, geo, names
+from scenecube.functions import geo, names
+from scenecube.sources.images import NpyBand, cut_planes, int_lists
 
 RASTER_SCHEMA = ("path string, product string, band string, crs string, transform string, height int, "
                  "width int, pixels array<int>, modified timestamp")
@@ -74,24 +75,6 @@ def image_catalog(rasters: DataFrame, layout: DataFrame) -> DataFrame:
     return out.withColumn("gt", geo.parse_transform("transform"))
 
 
-def cut_planes(images: DataFrame) -> DataFrame:
-    """Explodes images (with ``pixels``, ``height``, ``width``, ``y_chunk``, ``x_chunk``) into planes.
-
-    Planes are cut within the image's row and only they are exploded, so an image is never
-    copied for each of its planes.
-    """
-    cut = arrays.crop_sql("pixels", "width", "a * y_chunk", "least(height, (a + 1) * y_chunk)",
-                          "b * x_chunk", "least(width, (b + 1) * x_chunk)")
-    planes = F.expr(
-        f"""flatten(transform(sequence(0, CAST(ceil(height / y_chunk) AS INT) - 1), a ->
-              transform(sequence(0, CAST(ceil(width / x_chunk) AS INT) - 1), b -> named_struct(
-                'cy', a, 'cx', b, 'row0', a * y_chunk, 'col0', b * x_chunk,
-                'h', least(height, (a + 1) * y_chunk) - a * y_chunk,
-                'w', least(width, (b + 1) * x_chunk) - b * x_chunk, 'pixels', {cut}))))""")
-    kept = [c for c in images.columns if c != "pixels"]
-    return images.select(*kept, F.explode(planes).alias("_plane")).select(*kept, "_plane.*")
-
-
 def band_raster_ingest(rasters: DataFrame, layout: DataFrame) -> DataFrame:
     """Every decoded band image cut into planes with position, georeference and pixels."""
     lay = F.broadcast(layout.select("band", "band_group", "band_idx", "y_chunk", "x_chunk"))
@@ -125,60 +108,30 @@ def band_stack(planes: DataFrame, layout: DataFrame) -> DataFrame:
                     (F.size("_b") == F.col("_size")).alias("complete"))
 
 
-def transform_text(ulx: float, xres: float, uly: float, yres: float) -> str:
-    """The three-row text form of an affine transform without rotation."""
-    return (f"| {xres:.2f}, 0.00, {ulx:.2f}|\n| 0.00,{yres:.2f}, {uly:.2f}|\n| 0.00, 0.00, 1.00|")
-
-
-def read_npy_band(path: str):
-    """Decoder for bands stored as ``.npy`` arrays with a ``<path>.json`` sidecar.
-
-    The sidecar holds ``crs`` and ``transform`` (the six numbers
-    ``[ulx, xres, xrot, uly, yrot, yres]``). Returns ``(array, crs, transform)``.
-    """
-    import json
-
-    import numpy as np
-
-    from scenecube import fs
-    with fs.open_input(path) as f:
-        arr = np.load(f, allow_pickle=False)
-    with fs.open_input(f"{path}.json") as f:
-        meta = json.loads(f.read())
-    ulx, xres, _, uly, _, yres = meta["transform"]
-    return arr, meta["crs"], transform_text(ulx, xres, uly, yres)
-
-
-def decode_band_files(files: DataFrame, decoder=read_npy_band, partitions: int | None = None) -> DataFrame:
+def decode_band_files(files: DataFrame, reader=NpyBand, partitions: int | None = None) -> DataFrame:
     """Decode band image files (``path, product, band``) into raster rows.
 
-    ``decoder(path)`` returns a 2-D array, the CRS and the transform text; a
-    JPEG 2000 reader can be passed in its place. Each file is decoded once, by
-    one task, and rows with a null path (missing bands) are skipped. The
-    output has the columns of the ``band_rasters`` table, with the file's
-    modification time as ``modified``.
+    ``reader`` opens a file, like :class:`~scenecube.sources.images.NpyBand`. Each file is
+    decoded once, by one task, and rows with a null path (missing bands) are skipped. The
+    output has the columns of the ``band_rasters`` table, with a local file's modification
+    time as ``modified``. Whole images become rows here; ``images.planes_of_files`` cuts files of any size.
     """
-    import pyarrow as pa
-
-    arrow = pa.schema([("path", pa.string()), ("product", pa.string()), ("band", pa.string()),
-                       ("crs", pa.string()), ("transform", pa.string()), ("height", pa.int32()),
-                       ("width", pa.int32()), ("pixels", pa.list_(pa.int32())),
-                       ("modified", pa.timestamp("us", tz="UTC"))])
-
     def run(batches):
         import datetime as dt
         import os
 
+        import pyarrow as pa
+
         for b in batches:
-            d = b.to_pydict()
-            for path, product, band in zip(d["path"], d["product"], d["band"]):
-                arr, crs, transform = decoder(path)
-                mtime = dt.datetime.fromtimestamp(os.path.getmtime(path), dt.timezone.utc) \
-                    if "://" not in path else None
-                row = {"path": [path], "product": [product], "band": [band], "crs": [crs],
-                       "transform": [transform], "height": [int(arr.shape[0])], "width": [int(arr.shape[1])],
-                       "pixels": [arr.astype("int32").ravel().tolist()], "modified": [mtime]}
-                yield pa.RecordBatch.from_pydict(row, schema=arrow)
+            for path, product, band in zip(*(b.column(c).to_pylist() for c in ("path", "product", "band"))):
+                with reader(path) as image:
+                    pixels = image.rows(0, image.height).astype("int32").ravel()
+                mtime = dt.datetime.fromtimestamp(os.path.getmtime(path), dt.timezone.utc) if "://" not in path else None
+                yield pa.record_batch({
+                    "path": [path], "product": [product], "band": [band], "crs": [image.crs],
+                    "transform": [image.transform], "height": pa.array([image.height], pa.int32()),
+                    "width": pa.array([image.width], pa.int32()), "pixels": int_lists([pixels]),
+                    "modified": pa.array([mtime], pa.timestamp("us", tz="UTC"))})
 
     todo = files.filter(F.col("path").isNotNull()).select("path", "product", "band").dropDuplicates(["path"])
     todo = todo.repartition(partitions, "path") if partitions else todo.repartition("path")

@@ -66,13 +66,13 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, layout: D
     meta = (arrived.withColumn("_t", N.product_tile("product")).withColumn("_s", N.product_sensing_time("product"))
             .join(bounded_broadcast(keys), ["_t", "_s"], "left_semi").drop("_t", "_s"))
 
-    def pixels_of(plan: DataFrame) -> DataFrame:
+    def planes_of(plan: DataFrame) -> DataFrame:
         # Pixels of the planned products only, read where they landed.
         rows = meta.join(bounded_broadcast(plan.select("product").distinct()), "product", "left_semi")
-        return landed_pixels(spark, rows)
+        return C.planes_for_plan(landed_pixels(spark, rows), layout, plan)
 
     images = meta.drop("_file", "_row", "batch", "attempt").withColumn("pixels", F.lit(None).cast("array<int>"))
-    C.cube_append(spark, images, layout, cube_root, order="arrival", pixel_source=pixels_of)
+    C.cube_append(spark, images, layout, cube_root, order="arrival", planes_of=planes_of)
 
 
 def cube_ingest_stream(spark: SparkSession, landing: str, layout: DataFrame, cube_root: str, checkpoint: str,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scenecube.functions import names as N
@@ -100,6 +100,11 @@ def daily_windows(items: DataFrame, tiles=None, year_start: int | None = None, y
         F.coalesce("n_items", F.lit(0)).alias("n_items"))
 
 
+def _utc_midnight(time: str) -> Column:
+    """The start of the UTC day, whatever the session's time zone."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(time) / 86_400) * 86_400)
+
+
 def windowed_search(items: DataFrame, tiles, year_start: int, year_end: int) -> DataFrame:
     """Which Level-1C items each tile-day window returns.
 
@@ -110,7 +115,7 @@ def windowed_search(items: DataFrame, tiles, year_start: int, year_end: int) ->
     start = dt.datetime(year_start, 1, 1, tzinfo=dt.timezone.utc)
     end = dt.datetime(year_end, 1, 1, tzinfo=dt.timezone.utc)
     s = search_tiles(items, tiles, start, end)
-    return s.select("tile", F.date_trunc("DAY", "datetime").alias("window_start"), "item_id", "datetime", "href",
+    return s.select("tile", _utc_midnight("datetime").alias("window_start"), "item_id", "datetime", "href",
                     "bucket", "prefix")
 
 

@@ -378,6 +378,11 @@ def patch_series_checksum(spark, d):
                                     _layout(spark, d))
 
 
+def patch_series_cube_window(spark, d):
+    """Patch series for the range of sensing times of each season request, across cube years."""
+    return SR.patch_series_window(spark, _t(spark, d, "season_requests"), stores.ensure_cube(spark, d), _layout(spark, d))
+
+
 def patch_assemble(spark, d, t_from=None, t_to=None):
     """Per patch, group and time, the group's bands stacked in band order (time range optional)."""
     return P.stack_groups(patch_series_cube(spark, d), t_from, t_to)

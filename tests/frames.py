@@ -10,7 +10,7 @@ from decimal import Decimal
 import duckdb
 
 TABLES = ("catalog_items", "storage_objects", "product_xml", "band_rasters", "patch_requests",
-          "run_logs", "archive_entries", "range_requests", "band_layout")
+          "run_logs", "archive_entries", "range_requests", "band_layout", "season_requests", "raster_arrivals")
 
 
 def duck(folder: str):

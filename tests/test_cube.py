@@ -110,7 +110,7 @@ def test_stream_ingest_equals_batch_and_restart_adds_nothing(spark, inputs, tmp_
     assert _rows(spark, root) == before
 
 
-def test_patch_crops_in_batches_equal_one_broadcast(spark, data_root, tmp_path):
+def test_patch_crops_of_shuffled_planes_equal_those_of_a_broadcast(spark, data_root, tmp_path):
     from scenecube.operators import patches as P
     from scenecube.plans import stores
     folder = os.path.join(data_root, "sf0.1")
@@ -122,12 +122,12 @@ def test_patch_crops_in_batches_equal_one_broadcast(spark, data_root, tmp_path):
     cols = ["patch_id", "sensing_time", "band", "cy", "cx", "r0", "c0", "h", "w", "pixels"]
     whole = P.crop_planes(chunks, planes).select(*cols)
     n = chunks.count()
-    batched = P.crop_in_batches(spark, chunks, planes, max_rows=max(1, n // 4)).select(*cols)
+    shuffled = P.crop_planes(chunks, planes, max_rows=1).select(*cols)
     assert n > 8 and whole.count() > 0
-    assert whole.exceptAll(batched).count() == 0 and batched.exceptAll(whole).count() == 0
+    assert whole.exceptAll(shuffled).count() == 0 and shuffled.exceptAll(whole).count() == 0
 
 
-def test_scene_store_crops_in_batches_equal_one_broadcast(spark, data_root):
+def test_scene_store_crops_of_shuffled_planes_equal_those_of_a_broadcast(spark, data_root):
     from scenecube.operators import patches as P
     from scenecube.operators import scene_store as S
     from scenecube.plans import queries, stores
@@ -136,17 +136,15 @@ def test_scene_store_crops_in_batches_equal_one_broadcast(spark, data_root):
     root = stores.ensure_scene_store(spark, folder)
     _, chunks = P.request_chunks(spark, tables.load(spark, folder, "patch_requests"), queries._georef(spark, folder),
                                  layout)
-    planes = S.read_store(spark, root).withColumn("_folder_tile", F.concat("zone", "lat_band", "square"))
+    planes = S.read_store(spark, root)
     cols = ["patch_id", "product", "band", "cy", "cx", "r0", "c0", "h", "w", "pixels"]
     whole = P.crop_planes(chunks, planes).select(*cols)
-    batched = P.crop_in_batches(spark, chunks, planes, max_rows=max(1, chunks.count() // 4),
-                                chunk_bucket=[F.col("tile"), F.col("year"), F.col("band_group")],
-                                plane_bucket=[F.col("_folder_tile"), F.col("year"), F.col("band_group")]).select(*cols)
+    shuffled = P.crop_planes(chunks, planes, max_rows=1).select(*cols)
     assert whole.count() > 0
-    assert whole.exceptAll(batched).count() == 0 and batched.exceptAll(whole).count() == 0
+    assert whole.exceptAll(shuffled).count() == 0 and shuffled.exceptAll(whole).count() == 0
 
 
-def test_archive_crops_in_batches_equal_one_broadcast(spark, data_root):
+def test_archive_crops_of_shuffled_planes_equal_those_of_a_broadcast(spark, data_root):
     from scenecube.operators import patches as P
     from scenecube.operators import series
     from scenecube.plans import stores
@@ -159,7 +157,6 @@ def test_archive_crops_in_batches_equal_one_broadcast(spark, data_root):
     _, chunks = P.request_chunks(spark, tables.load(spark, folder, "patch_requests"), georef, layout)
     cols = ["patch_id", "sensing_time", "band", "cy", "cx", "r0", "c0", "h", "w", "pixels"]
     whole = P.crop_planes(chunks, series.read_archived_planes(spark, archives, chunks)).select(*cols)
-    batched = P.crop_in_batches(spark, chunks, lambda part: series.read_archived_planes(spark, archives, part),
-                                max_rows=max(1, chunks.count() // 3)).select(*cols)
+    shuffled = P.crop_planes(chunks, series.read_archived_planes(spark, archives, chunks), max_rows=1).select(*cols)
     assert whole.count() > 0
-    assert whole.exceptAll(batched).count() == 0 and batched.exceptAll(whole).count() == 0
+    assert whole.exceptAll(shuffled).count() == 0 and shuffled.exceptAll(whole).count() == 0

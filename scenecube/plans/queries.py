@@ -18,6 +18,7 @@ from scenecube.operators import archives as AR
 from scenecube.operators import cube as C
 from scenecube.operators import patches as P
 from scenecube.operators import runs as RU
+from scenecube.operators import scene_metadata as SM
 from scenecube.operators import scene_store as SS
 from scenecube.operators import scenes as S
 from scenecube.operators import search as SE
@@ -293,6 +294,11 @@ def cube_time_index(spark, d):
                                             "time_idx", "ct")
 
 
+def cube_scene_metadata(spark, d):
+    """Start time, orbit, baseline, cloud cover and no-data pixels of each stored scene, kept with the cube."""
+    return SM.store_scene_metadata(spark, _t(spark, d, "product_xml"), stores.ensure_cube(spark, d))
+
+
 def cube_scan(spark, d, tile: str = HOT_TILE, year: int = DEFAULT_YEAR, band_group: str = DEFAULT_GROUP):
     """Planes of one tile, year and group (default: the hot tile, 2024, 10 m bands)."""
     return C.cube_scan(spark, stores.ensure_cube(spark, d), tile, year, band_group)

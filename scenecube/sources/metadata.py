@@ -16,10 +16,11 @@ _WAVELENGTH = "struct<_unit: string, _VALUE: string>"
 
 PRODUCT_SCHEMA = (
     "`n1:General_Info` struct<"
-    "Product_Info: struct<PROCESSING_BASELINE: string, Datatake: struct<SENSING_ORBIT_DIRECTION: string>>, "
+    "Product_Info: struct<PRODUCT_START_TIME: string, PROCESSING_BASELINE: string, Datatake: struct<SENSING_ORBIT_DIRECTION: string>>, "
     "Product_Image_Characteristics: struct<Spectral_Information_List: struct<"
     "Spectral_Information: array<struct<_physicalBand: string, "
-    f"Wavelength: struct<MIN: {_WAVELENGTH}, MAX: {_WAVELENGTH}>>>>>>"
+    f"Wavelength: struct<MIN: {_WAVELENGTH}, MAX: {_WAVELENGTH}>>>>>>, "
+    "`n1:Quality_Indicators_Info` struct<Cloud_Coverage_Assessment: string>"
 )
 
 TILE_SCHEMA = (
@@ -38,14 +39,21 @@ def latest_documents(xml: DataFrame, kind: str) -> DataFrame:
 
 
 def product_documents(xml: DataFrame) -> DataFrame:
-    """Parsed product documents: orbit direction, baseline and the spectral list."""
+    """Parsed product documents: start time, orbit direction, baseline, cloud cover and the spectral list.
+
+    Empty elements are null, and times are read as UTC in any session.
+    """
     docs = latest_documents(xml, "product").select(
         "product", "path", F.from_xml("xml", PRODUCT_SCHEMA, XML_OPTIONS).alias("_d"))
     gi = F.col("_d").getField("n1:General_Info")
+    info = gi.getField("Product_Info")
+    written = lambda element: F.nullif(element, F.lit(""))
+    start = F.concat(F.regexp_replace(info.getField("PRODUCT_START_TIME"), "Z$", ""), F.lit("Z"))
+    cloud = F.col("_d").getField("n1:Quality_Indicators_Info").getField("Cloud_Coverage_Assessment")
     return docs.select(
-        "product", "path",
-        gi.getField("Product_Info").getField("Datatake").getField("SENSING_ORBIT_DIRECTION").alias("orbit_direction"),
-        gi.getField("Product_Info").getField("PROCESSING_BASELINE").alias("baseline"),
+        "product", "path", F.try_to_timestamp(start).alias("start_time"),
+        written(info.getField("Datatake").getField("SENSING_ORBIT_DIRECTION")).alias("orbit_direction"),
+        written(info.getField("PROCESSING_BASELINE")).alias("baseline"), cloud.try_cast("double").alias("cloud_percent"),
         gi.getField("Product_Image_Characteristics").getField("Spectral_Information_List")
         .getField("Spectral_Information").alias("spectral"))
 

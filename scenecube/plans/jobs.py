@@ -9,6 +9,7 @@ from __future__ import annotations
 import json
 import os
 import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,12 +46,19 @@ def manifest_for(found: DataFrame, objects: DataFrame, dest: str) -> DataFrame:
     return j.withColumn("dest_path", F.concat(F.lit(dest.rstrip("/") + "/"), F.col("key")))
 
 
+def saved(df: DataFrame, path: str) -> DataFrame:
+    """Writes ``df`` to the new folder ``path`` and returns what was written, so that its work is done once."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def scene_intake(items: DataFrame, objects: DataFrame, tiles, start, end, dest: str,
-                 source_roots: dict | None = None, retries: int = 3) -> DataFrame:
+                 source_roots: dict | None = None, retries: int = 3, status_dir: str | None = None) -> DataFrame:
     """Search tiles over ``[start, end)``, list each product's objects and copy them under ``dest``.
 
     One row per matched item and object with status ``copied``/``failed``; an
-    item without objects gives one ``missing`` row.
+    item without objects gives one ``missing`` row. The rows are saved as ``<status_dir>/objects``
+    (a new folder below the shared work folder by default).
     """
     search.check_range(start, end)
     found = search.search_tiles(items, tiles, start, end).filter("href IS NOT NULL")
@@ -60,21 +68,32 @@ def scene_intake(items: DataFrame, objects: DataFrame, tiles, start, end, dest:
     missing = found.join(manifest.select("item_id").distinct(), "item_id", "left_anti").select(
         "item_id", F.lit(None).cast("string").alias("key"), F.lit(None).cast("bigint").alias("size"),
         F.lit(None).cast("string").alias("dest_path"), F.lit("missing").alias("status"))
-    return rows.select("item_id", "key", "size", "dest_path", "status").unionByName(missing)
+    status_dir = status_dir or session.work_dir(items.sparkSession, "intake")
+    return saved(rows.select("item_id", "key", "size", "dest_path", "status").unionByName(missing), f"{status_dir}/objects")
 
 
 def yearly_intake(items: DataFrame, objects: DataFrame, tiles, year_start: int, year_end: int, dest: str,
-                  source_roots: dict | None = None, retries: int = 3) -> DataFrame:
+                  source_roots: dict | None = None, retries: int = 3, status_dir: str | None = None) -> DataFrame:
     """Intake of whole years: every UTC day of ``[year_start, year_end)``, each product once.
 
     Days are half-open, so every item meets exactly one day. A failed copy is
-    reported in ``status``; other days go on.
+    reported in ``status``; other days go on. The rows are saved as ``<status_dir>/objects``, and
+    ``<status_dir>/days`` has the number of items, objects and failed copies of each day with items
+    and its status: ``complete``, ``failed`` or, where no object was listed, ``missing``.
     """
     found = search.windowed_search(items, tiles, year_start, year_end).filter("href IS NOT NULL")
     manifest = manifest_for(found, objects, dest)
     copied = product_fetch(manifest, source_roots, retries).select("item_id", "key", "status")
     out = manifest.join(copied, ["item_id", "key"]).join(found.select("item_id", "window_start"), "item_id")
-    return out.select(F.to_date("window_start").alias("day"), "item_id", "key", "size", "dest_path", "status")
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("window_start") / 86_400).cast("int")).alias("day")
+    status_dir = status_dir or session.work_dir(items.sparkSession, "intake")
+    rows = saved(out.select(day, "item_id", "key", "size", "dest_path", "status"), f"{status_dir}/objects")
+    failed = F.count_if(F.col("status") != "copied")
+    days = (found.select(day, "item_id").join(rows.select("item_id", "key", "status"), "item_id", "left").groupBy("day")
+            .agg(F.countDistinct("item_id").alias("items"), F.count("key").alias("objects"), failed.alias("failed")))
+    saved(days.withColumn("status", F.when(F.col("failed") > 0, "failed").when(F.col("objects") == 0, "missing")
+                          .otherwise("complete")), f"{status_dir}/days")
+    return rows
 
 
 def storage_sync_copy(objects: DataFrame, src: str, dst: str, source_roots: dict | None = None,
@@ -99,7 +118,8 @@ def safe_to_cube_ingest(spark: SparkSession, objects: DataFrame, rasters: DataFr
     """Find product folders under ``root``, plan, decode and create or extend the cube.
 
     Returns ``(cube, counts, missing)``: the cube's planes, per tile and year the
-    products found, skipped and stored, and the missing-band report. A rerun
+    products found, skipped and stored, and the missing-band report. The last two are saved in
+    ``<cube_root>/_counts/run=<id>`` and ``<cube_root>/_missing/run=<id>``. A rerun
     after a stop finishes the cube; a rerun after success changes nothing.
     """
     cat = S.scene_catalog(objects, root).select("product", "path")
@@ -110,13 +130,15 @@ def safe_to_cube_ingest(spark: SparkSession, objects: DataFrame, rasters: DataFr
     mine = mine.join(products, "_folder", "left_semi").drop("_folder")
     C.cube_append(spark, mine, layout, cube_root)
     bands = [b for g in band_groups(layout) for b in g["bands"]]
-    missing = S.missing_band_report(mine, layout, bands)
+    run = uuid.uuid4().hex
+    missing = saved(S.missing_band_report(mine, layout, bands), f"{cube_root}/_missing/run={run}")
     times = C.read_times(spark, cube_root)
     stored = times.select("product").distinct().withColumn("_stored", F.lit(1))
     c = S.scene_catalog(objects, root).join(mine.select("product").distinct(), "product", "left_semi")
     counts = (c.join(stored, "product", "left").groupBy("tile", "year")
               .agg(F.count("*").alias("found"), F.count("_stored").alias("stored"))
               .withColumn("skipped", F.col("found") - F.col("stored")))
+    counts = saved(counts, f"{cube_root}/_counts/run={run}")
     cube = C.read_cube(spark, cube_root)
     return cube, counts, missing
 
@@ -146,11 +168,25 @@ def cube_from_band_files(spark: SparkSession, objects: DataFrame, layout: DataFr
 
 def safe_to_scene_store(spark: SparkSession, rasters: DataFrame, xml: DataFrame, layout: DataFrame,
                         root: str) -> DataFrame:
-    """Orbit filter, band order, tags, overviews, metadata copy and partitioned write."""
+    """Orbit filter, band order, tags, overviews, metadata copy and partitioned write.
+
+    Products that lack a band are reported in ``<root>/missing``.
+    """
+    bands = [b for g in band_groups(layout) for b in g["bands"]]
+    saved(S.missing_band_report(rasters, layout, bands), f"{root}/missing")
     SS.scene_store_write(spark, rasters, xml, layout, root, overviews=True)
     return SS.safe_to_scene_store_rows(rasters, xml, layout)
 
 
+def patch_series_raw(requests: DataFrame, rasters: DataFrame, georef: DataFrame, layout: DataFrame, report: str) -> DataFrame:
+    """The patch series cut from the band images; images that its tiles and years lack are saved to ``report``."""
+    bands = [b for g in band_groups(layout) for b in g["bands"]]
+    missing = S.missing_band_report(rasters, layout, bands).withColumn(
+        "year", F.year(N.in_utc(N.product_sensing_time("product"))))
+    saved(missing.join(requests.select("tile", "year").distinct(), ["tile", "year"], "left_semi"), report)
+    return series.patch_series_raw(requests.sparkSession, requests, rasters, georef, layout)
+
+
 # ---------------------------------------------------------------------------
 # Reports
 # ---------------------------------------------------------------------------
@@ -232,7 +268,6 @@ def sampled_requests_for(tiles: DataFrame, rasters: DataFrame, n: int, size: int
     ``id = (tile36 * 10000 + year) * n + k``, unique for tile ids of up to six
     letters and digits, with no ordering over all tile-years.
     """
-    from scenecube.functions import names as N
     patches = P.sample_patches(tiles, n, seed=seed, size=size, side=side)
     years = rasters.select(N.product_tile("product").alias("tile"),
                            F.year(N.in_utc(N.product_sensing_time("product"))).alias("year")).distinct() \

@@ -402,8 +402,8 @@ def patch_series_scenes(spark, d):
 
 def patch_series_raw(spark, d):
     """The patch series cut straight from the band images of every product."""
-    out = SR.patch_series_raw(spark, _t(spark, d, "patch_requests"), _t(spark, d, "band_rasters"),
-                              _georef(spark, d), _layout(spark, d))
+    out = jobs.patch_series_raw(_t(spark, d, "patch_requests"), _t(spark, d, "band_rasters"), _georef(spark, d),
+                                _layout(spark, d), f"{session.work_dir(spark, 'patch_series_raw')}/missing")
     return out.select("patch_id", "product", "band", "sensing_time", "h", "w", "pixels")
 
 

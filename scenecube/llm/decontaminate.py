@@ -58,12 +58,13 @@ def tile(runs: Iterable[tuple[int, int, int]], shortest: int = SEED_WORDS) -> li
 
 
 class Items:
-    """Test items of one block with the places of their seeds, ordered by hash."""
+    """Test items of one block with the places of their seeds of ``size`` words, ordered by hash."""
 
-    def __init__(self, ids: list, texts: list[str]):
+    def __init__(self, ids: list, texts: list[str], size: int = SEED_WORDS):
+        self.size = size
         words = W.split_words(pa.array(texts, pa.string()), W.PUNCTUATION, fold=True)
-        start = W.sequence_starts(words, SEED_WORDS)
-        seeds = W.sequence_hashes(words.hashes, SEED_WORDS)[start]
+        start = W.sequence_starts(words, size)
+        seeds = W.sequence_hashes(words.hashes, size)[start]
         order = np.argsort(seeds, kind="stable")
         self.ids, self.counts, self.seeds = np.array(ids), words.counts, seeds[order]
         self.item = words.text[start][order]
@@ -82,16 +83,15 @@ class Items:
         a, b, item = a[order], b[order], item[order]
         new = np.r_[True, (np.diff(a) != 1) | (np.diff(b) != 1) | (np.diff(item) != 0)][:len(a)]
         first = np.flatnonzero(new)
-        return item[first], a[first], b[first], np.diff(np.r_[first, len(a)]) + SEED_WORDS - 1
+        return item[first], a[first], b[first], np.diff(np.r_[first, len(a)]) + self.size - 1
 
 
 def _leaks(items, least: float):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block: Items = items.value
-        for batch in W.slices(batches, "text"):
+        for batch, block in ((batch, block) for batch in W.slices(batches, "text") for block in items.value):
             words = W.split_words(batch.column("text"), W.PUNCTUATION, fold=True)
-            start = W.sequence_starts(words, SEED_WORDS)
-            item, a, b, length = block.runs(W.sequence_hashes(words.hashes, SEED_WORDS)[start], start)
+            start = W.sequence_starts(words, block.size)
+            item, a, b, length = block.runs(W.sequence_hashes(words.hashes, block.size)[start], start)
             doc = words.text[a]
             order = np.lexsort((item, doc))
             item, a, b, length, doc = (x[order] for x in (item, a, b, length, doc))
@@ -102,7 +102,7 @@ def _leaks(items, least: float):
                 upto = np.r_[first[1:], len(doc)]
                 for k in np.flatnonzero(most >= least * block.counts[item[first]]):
                     at = slice(first[k], upto[k])
-                    tiles = tile(zip(a[at].tolist(), b[at].tolist(), length[at].tolist()))
+                    tiles = tile(zip(a[at].tolist(), b[at].tolist(), length[at].tolist()), block.size)
                     coverage = sum(t[2] for t in tiles) / int(block.counts[item[first[k]]])
                     if coverage >= least:
                         rows.append((doc[first[k]], item[first[k]], coverage, len(tiles), max(t[2] for t in tiles)))
@@ -116,25 +116,32 @@ def _leaks(items, least: float):
     return run
 
 
-def _blocks(items: DataFrame) -> Iterator[Items]:
+def _by_seed(ids: list, texts: list[str]) -> list[Items]:
+    """Items with seeds of five words, and shorter ones with a seed of all their words."""
+    size = np.minimum(W.split_words(pa.array(texts, pa.string()), W.PUNCTUATION, fold=True).counts, SEED_WORDS)
+    return [Items([ids[k] for k in at], [texts[k] for k in at], n)
+            for n in range(1, SEED_WORDS + 1) if len(at := np.flatnonzero(size == n))]
+
+
+def _blocks(items: DataFrame) -> Iterator[list[Items]]:
     ids, texts, size = [], [], 0
     for row in items.toLocalIterator():
         ids.append(row.item_id)
         texts.append(row.text)
         size += len(row.text)
         if size > BLOCK_BYTES:
-            yield Items(ids, texts)
+            yield _by_seed(ids, texts)
             ids, texts, size = [], [], 0
     if ids:
-        yield Items(ids, texts)
+        yield _by_seed(ids, texts)
 
 
 def find_leaks(spark: SparkSession, docs: DataFrame, items: DataFrame, least: float = LEAST_COVERAGE) -> DataFrame:
     """``doc_id, item_id, coverage, n_tiles, longest``: documents that hold test items of ``items(item_id, text)``.
 
     Only pairs with a coverage of at least ``least`` are returned. Words are runs of letters,
-    digits and non-ASCII characters in lower case. Items without an id or with fewer
-    than five words have no seed and are never found, nor are null or empty
+    digits and non-ASCII characters in lower case. An item with fewer than five words is found
+    where all of them stand together. Items without an id or a word are never found, nor are null or empty
     documents. Repeated rows of either table give repeated results.
     """
     lower = lambda df, key: df.select(key, F.lower("text").alias("text"))

@@ -30,9 +30,7 @@ BLOCK = 4096
 LEVEL = 7
 #: Of texts of 100 random words or of shuffled letters, 95 % or so have a smaller lead; of labelled documents
 #: that taught nothing, 2 in 1,000 do, and their language was wrong.
-LEAST_LEAD = 0.025
-#: Shorter texts are not rejected for a narrow lead: a few words seldom tell languages apart.
-LEAST_BYTES = 64
+LEAST_LEAD = 0.027
 
 
 def _letters(text: Column) -> Column:
@@ -44,10 +42,11 @@ def learn_dictionaries(labelled: DataFrame, docs: int = SAMPLE_DOCS, chars: int
     """A dictionary for each language in ``labelled(text, lang)``, the most frequent language first.
 
     Rows without a language or a letter teach nothing. The sample is chosen by a
-    hash of the text, so it is the same for every partitioning, and a text counts once.
+    hash of the text, so it is the same for every partitioning. A text counts once, however often it
+    is repeated, so a language of a few repeated texts is learned from all of them.
     """
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("lang", "text")
-    counts = {r.lang: r["count"] for r in usable.groupBy("lang").count().collect()}
+    counts = {r.lang: r.n for r in usable.groupBy("lang").agg(F.count_distinct(F.xxhash64("text")).alias("n")).collect()}
     if not counts:
         return {}
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 40)) / float(1 << 40)
@@ -86,7 +85,8 @@ def _classify(dictionaries):
                 first, second = (np.partition(size, 1)[:2] if len(size) > 1 else (size[0], data.size + size[0]))
                 names.append(langs[int(size.argmin())])
                 leads.append(float((second - first) / second))
-                rejected.append(leads[-1] < LEAST_LEAD and data.size >= LEAST_BYTES)
+                # Sizes are whole bytes: a lead that one byte more would make clear is not narrow.
+                rejected.append(bool((second - first + 1) / second < LEAST_LEAD))
             yield pa.record_batch({"doc_id": batch.column("doc_id"), "lang_pred": pa.array(names, pa.string()),
                                    "score": pa.array(leads, pa.float64()), "rejected": pa.array(rejected, pa.bool_())})
 

@@ -1,12 +1,13 @@
 """Token files: documents as token ids in grammar-compressed shards.
 
-A shard holds consecutive documents by ``doc_id``. Its ids are compressed by Re-Pair:
+A shard holds consecutive documents, in order of ``doc_id`` or as they come. Its ids are compressed by Re-Pair:
 frequent pairs of neighbouring symbols are replaced by new symbols, again and again,
 until no pair is frequent. Symbols fit two bytes, and pairs never cross the end of
 a document. The shard keeps the rules and the number of ids that each symbol
 stands for, so any range of ids is decoded without the rest.
 
-One Parquet row per shard: ``first_doc, n_docs, n_tokens, doc_ids`` (int64), ``doc_tokens``
+One Parquet row per shard: ``part, number`` (its place: the task that wrote it and its number there),
+``n_docs, n_tokens, doc_ids`` (int64), ``doc_tokens``
 (uint32, ids of each document), ``rules`` (uint16 pairs, the first one for symbol
 ``ID_LIMIT``), ``lengths`` (uint32, ids behind each rule) and ``symbols`` (uint16).
 """
@@ -14,13 +15,15 @@ One Parquet row per shard: ``first_doc, n_docs, n_tokens, doc_ids`` (int64), ``d
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -41,7 +44,7 @@ PIECE_IDS = 8
 _ALPHANUMERIC = np.array([b < 128 and chr(b).isalnum() for b in range(256)])
 _MARKS = np.array([0x20 < b < 0x7F and not chr(b).isalnum() for b in range(256)])
 
-_SHARDS = ("first_doc long, n_docs int, n_tokens long, doc_ids binary, doc_tokens binary, rules binary, "
+_SHARDS = ("part int, number int, n_docs int, n_tokens long, doc_ids binary, doc_tokens binary, rules binary, "
            "lengths binary, symbols binary")
 
 
@@ -49,8 +52,8 @@ class Encoder:
     """Token ids of many texts, encoding frequent pieces of text once.
 
     The tokenizer never joins what stands before a white space with what follows, nor a letter
-    or digit with the punctuation after it, so a text is cut there, and the ids of its pieces
-    in order are those of the text. Each piece has one slot in a table of fixed size, where the
+    or digit with the punctuation after it, so a text is cut there, but not within special tokens,
+    and the ids of its pieces in order are those of the text. Each piece has one slot in a table of fixed size, where the
     latest piece stays; pieces of many ids are encoded anew each time.
     """
 
@@ -58,7 +61,7 @@ class Encoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         if self.tokenizer.get_vocab_size() > ID_LIMIT:
             raise ValueError(f"the tokenizer has more than {ID_LIMIT} ids")
         self.hashes = np.zeros(PIECES, np.uint64)
@@ -70,7 +73,8 @@ class Encoder:
         data, ends = W.buffers(texts)
         if not len(data):
             return np.zeros(0, np.uint16), np.zeros(len(texts), np.int64)
-        start = _pieces(data, ends)
+        raw = data.tobytes()
+        start = _pieces(data, ends, [(m.start(), m.end()) for token in self.special for m in re.finditer(re.escape(token), raw)])
         end = np.r_[start[1:], len(data)]
         hashes = W.word_hashes(data, start, end)
         slot = (hashes & np.uint64(PIECES - 1)).astype(np.int64)
@@ -79,7 +83,6 @@ class Encoder:
 
         new, at, place = np.unique(hashes[~known], return_index=True, return_inverse=True)
         at = np.flatnonzero(~known)[at]
-        raw = data.tobytes()
         found = [e.ids for e in self.tokenizer.encode_batch_fast(
             [raw[a:b].decode() for a, b in zip(start[at].tolist(), end[at].tolist())], add_special_tokens=False)]
         new_count = np.fromiter(map(len, found), np.int64, len(found))
@@ -100,8 +103,8 @@ class Encoder:
         return ids, np.diff(total[np.searchsorted(start, ends)])
 
 
-def _pieces(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Where the pieces begin that the tokenizer treats apart."""
+def _pieces(data: np.ndarray, ends: np.ndarray, whole: list[tuple[int, int]]) -> np.ndarray:
+    """Where the pieces begin that the tokenizer treats apart; none begins within the ranges ``whole``."""
     before = [np.concatenate([np.zeros(k, np.uint8), data[:-k]])[:len(data)] for k in (1, 2, 3)]
     late = before[0] >= 0x80
     # What precedes a white space must not be one itself, in any script.
@@ -113,6 +116,8 @@ def _pieces(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
     begins = cut | letter & _MARKS[data]
     # A single line feed stands apart from the word after it.
     begins[1:] |= cut[:-1] & (data[:-1] == 10) & (_ALPHANUMERIC[data[1:]] | (data[1:] == 0xC3))
+    for a, b in whole:
+        begins[a + 1:b] = False
     begins[ends[:-1][np.diff(ends) > 0]] = True
     return np.flatnonzero(begins)
 
@@ -218,16 +223,17 @@ def _shards(tokenizer_file: str):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(tokenizer_file)
         held: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+        part, numbers = TaskContext.get().partitionId(), count()
 
         def shard() -> pa.RecordBatch:
             docs, counts, ids = map(np.concatenate, zip(*held))
             held.clear()
             rules, symbols = compress(ids, counts)
-            row = {"first_doc": int(docs[0]), "n_docs": len(docs), "n_tokens": len(ids), "doc_ids": docs.tobytes(),
+            row = {"part": part, "number": next(numbers), "n_docs": len(docs), "n_tokens": len(ids), "doc_ids": docs.tobytes(),
                    "doc_tokens": counts.astype(np.uint32).tobytes(), "rules": rules.tobytes(),
                    "lengths": rule_lengths(rules).tobytes(), "symbols": symbols.tobytes()}
             return pa.RecordBatch.from_pylist([row], schema=pa.schema([
-                ("first_doc", pa.int64()), ("n_docs", pa.int32()), ("n_tokens", pa.int64()),
+                ("part", pa.int32()), ("number", pa.int32()), ("n_docs", pa.int32()), ("n_tokens", pa.int64()),
                 *((name, pa.binary()) for name in ("doc_ids", "doc_tokens", "rules", "lengths", "symbols"))]))
 
         for batch in W.slices(batches, "text"):
@@ -241,15 +247,19 @@ def _shards(tokenizer_file: str):
     return run
 
 
-def write_tokens(docs: DataFrame, path: str, tokenizer_file: str) -> None:
+def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, by_id: bool = True) -> None:
     """Writes ``docs(doc_id, text)`` as shards to the new folder ``path``.
 
-    Each document ends with id 0; a null text counts as empty and has this id alone. Text that
-    looks like a special token is ordinary text. Rows with the same ``doc_id`` stand side by
-    side. ``tokenizer_file`` must be readable on every executor.
+    Each document ends with id 0; a null text counts as empty and has this id alone. A special
+    token that stands in a text gets its own id. With ``by_id`` documents are in order of ``doc_id``, and
+    rows with the same one stand side by side; a null one counts as 0. Otherwise they keep the order of their files,
+    as a shuffled corpus should. Repeated rows are stored each time. ``tokenizer_file`` must be readable on
+    every executor.
     """
-    (docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-     .mapInArrow(_shards(tokenizer_file), _SHARDS).write.parquet(path))
+    docs = docs.select(F.coalesce("doc_id", F.lit(0)).cast("long").alias("doc_id"), "text")
+    if by_id:
+        docs = docs.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    (docs.mapInArrow(_shards(tokenizer_file), _SHARDS).write.parquet(path))
 
 
 def _summary(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -271,17 +281,15 @@ def summarise(spark: SparkSession, path: str) -> DataFrame:
     little-endian unsigned 32-bit integers.
     """
     shards = spark.read.parquet(path)
-    place = Window.orderBy("first_doc", "n_tokens", "key")
-    key = F.xxhash64("doc_ids", "doc_tokens")
-    before = (shards.select("first_doc", "n_tokens", key.alias("key"))
-              .select("first_doc", "key", (F.sum("n_tokens").over(place) - F.col("n_tokens")).alias("before")))
-    return (shards.withColumn("key", key).join(before, ["first_doc", "key"])
+    before = shards.select("part", "number", (F.sum("n_tokens").over(Window.orderBy("part", "number")) - F.col("n_tokens"))
+                           .alias("before"))
+    return (shards.join(before, ["part", "number"])
             .select("before", "doc_ids", "doc_tokens", "rules", "lengths", "symbols")
             .mapInArrow(_summary, "doc_id long, start long, n_tokens long, ids_crc32 long"))
 
 
-def write_and_read_back(spark: SparkSession, docs: DataFrame, tokenizer_file: str) -> DataFrame:
+def write_and_read_back(spark: SparkSession, docs: DataFrame, tokenizer_file: str, by_id: bool = True) -> DataFrame:
     """Writes token files to a new folder below the shared one and summarises what they hold."""
     path = f"{Scratch(spark, 'tokens').folder}/shards"
-    write_tokens(docs, path, tokenizer_file)
+    write_tokens(docs, path, tokenizer_file, by_id)
     return summarise(spark, path)

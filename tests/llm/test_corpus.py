@@ -11,13 +11,16 @@ import random
 import re
 import zlib
 from collections import Counter
+from functools import lru_cache
 
+import corpus_pipeline
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from scenecube.llm import (components, decontaminate, fingerprints, language_id, licenses, lm_score, mixing, near_dedup,
                            repeats, token_store, url_filter, words)
@@ -98,12 +101,19 @@ def test_repeated_passages_equal_brute_force(spark):
         assert got[i].text == " ".join(w for w, g in zip(found, gone) if not g)
 
 
+@lru_cache
+def _tokenizer(file):
+    return Tokenizer.from_file(file)
+
+
 @settings(max_examples=400, deadline=None)
 @given(st.lists(st.text(alphabet="abst Z9'é×÷\u0301\u00a0\u3000\u1680\u2028\x85\x1f\x7f\n\r\t.!…語<|>", max_size=40), max_size=6))
 def test_tokens_equal_those_of_whole_texts(texts):
-    encoder = token_store._encoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    encoder = token_store._encoder(file)
+    texts = [t.replace("|", "<|endoftext|>") for t in texts]
     ids, counts = encoder.encode(pa.array(texts, pa.string()))
-    want = [e.ids for e in encoder.tokenizer.encode_batch(texts, add_special_tokens=False)]
+    want = [e.ids for e in _tokenizer(file).encode_batch(texts, add_special_tokens=False)]
     assert counts.tolist() == [len(w) for w in want] and ids.tolist() == [i for w in want for i in w]
 
 
@@ -120,16 +130,65 @@ def test_compressed_ids_are_restored_in_any_range(docs, data):
 
 
 def test_token_files_hold_every_document_in_order(spark):
-    texts = _texts()
+    texts = [*_texts(), "one<|endoftext|>two <|endoftext|> <|endoftext"]
     file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     got = {r.doc_id: r for r in token_store.write_and_read_back(spark, _docs(spark, texts), file).collect()}
-    tokenizer, at = token_store._encoder(file).tokenizer, 0
+    tokenizer, at = _tokenizer(file), 0
     for i, text in enumerate(texts):
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
         assert (got[i].start, got[i].n_tokens, got[i].ids_crc32) == (at, len(ids), zlib.crc32(ids))
         at += len(ids)
 
 
+def test_repeated_documents_of_several_shards_have_a_row_each(spark, monkeypatch):
+    monkeypatch.setattr(token_store.W, "SLICE_BYTES", 100)
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    long = " ".join(random.Random(8).choices(["ab", "cd", "ef"], k=token_store.SHARD_TOKENS + 50))
+    docs = spark.createDataFrame([(1, long), (1, long), (2, "x"), (None, None)], "doc_id long, text string")
+    for by_id in (True, False):
+        got = sorted((r.start, r.n_tokens, r.doc_id) for r in token_store.write_and_read_back(spark, docs, file, by_id).collect())
+        assert [g[0] for g in got] == [0, *np.cumsum([g[1] for g in got])[:-1].tolist()]
+        assert sorted(g[2] for g in got) == [0, 1, 1, 2]
+
+
+def test_token_files_keep_the_order_of_a_shuffled_corpus(spark, tmp_path):
+    ids = random.Random(5).sample(range(500), 500)
+    spark.createDataFrame([(i, f"text {i}") for i in ids], "doc_id long, text string").coalesce(1).write.parquet(str(tmp_path / "docs"))
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    found = token_store.write_and_read_back(spark, spark.read.parquet(str(tmp_path / "docs")), file, by_id=False)
+    assert [r.doc_id for r in found.orderBy("start").collect()] == ids
+
+
+def test_every_stage_of_the_pipeline(spark, tmp_path):
+    draw = random.Random(9)
+    vocabulary = {lang: ["".join(draw.choices(letters, k=draw.randint(2, 8))) for _ in range(60)]
+                  for lang, letters in (("xx", "abcdefgh"), ("yy", "nopqrstuv"))}
+    prose = lambda lang, n: " ".join(draw.choices(vocabulary[lang], k=n))
+    rows = [(k, prose(lang, 80), lang, f"s{k % 3}") for k, lang in enumerate(["xx", "yy"] * 60)]
+    item = prose("xx", 30)
+    rows += [(200, rows[0][1], "xx", "s0"), (201, rows[1][1] + " end", "yy", None), (202, f"{prose('xx', 9)} {item}", None, "s1"),
+             (203, None, None, None), (204, "12 34", None, "s1")]
+    write = lambda name, rows, schema: spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / f"{name}.parquet"))
+    write("documents", rows, "doc_id long, text string, lang string, source string")
+    write("benchmark", [(1, item)], "item_id long, text string")
+    docs, kept = spark.read.parquet(str(tmp_path / "documents.parquet")), []
+    for name, stage in corpus_pipeline.STAGES:
+        out = stage(spark, docs, str(tmp_path))
+        out.write.parquet(str(tmp_path / name))
+        docs = spark.read.parquet(str(tmp_path / name))
+        kept.append({r.doc_id for r in docs.collect()})
+    assert {203, 204} & kept[0] == set() and {200, 201, 202} <= kept[0]
+    assert kept[0] - kept[1] == {200, 201} and kept[1] - kept[2] == {202}
+    assert kept[3] <= kept[2] and kept[4] == kept[3] and "start" in docs.columns
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == docs.count()
+
+
+def test_a_language_of_few_repeated_texts_is_learned(spark):
+    texts = [f"bonjour le monde numero {'abcde'[k]}" for k in range(5)]
+    rows = spark.range(30_000).select(F.element_at(F.array(*map(F.lit, texts)), (F.col("id") % 5 + 1).cast("int")).alias("text"), F.lit("fr").alias("lang"))
+    assert all(t.encode() in language_id.learn_dictionaries(rows)["fr"] for t in texts)
+
+
 def test_language_of_held_out_documents(spark, data_root):
     docs = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet"))
     held = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(5)) == 0
@@ -245,9 +304,10 @@ def test_moved_sentences_are_a_leak_and_scattered_words_are_not(spark):
     item = [f"q{k}" for k in range(30)]
     mixed_up = random.Random(1).sample(item, 30)
     texts = [" ".join(["x", *item[15:], "y", *item[:15]]), " ".join(mixed_up), " ".join(item[:12]), None, "", " ".join(item).upper()]
-    items = spark.createDataFrame([(1, " ".join(item)), (2, None), (3, "too short")], "item_id long, text string")
+    texts += ["A short: one!", "one short a"]
+    items = spark.createDataFrame([(1, " ".join(item)), (2, None), (3, "a short one"), (4, "...")], "item_id long, text string")
     got = {r.doc_id: (r.item_id, r.coverage, r.n_tiles) for r in decontaminate.find_leaks(spark, _docs(spark, texts), items).collect()}
-    assert got == {0: (1, 1.0, 2), 5: (1, 1.0, 1)}
+    assert got == {0: (1, 1.0, 2), 5: (1, 1.0, 1), 6: (3, 1.0, 1)}
 
 
 @pytest.mark.parametrize("run", [

@@ -35,8 +35,8 @@ def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Writes token files and returns where each document stands in them."""
-    return token_store.write_and_read_back(spark, docs, queries.tokenizer_file())
+    """Writes token files in the order of the mixture and returns where each document stands in them."""
+    return token_store.write_and_read_back(spark, docs, queries.tokenizer_file(), by_id=False)
 
 
 STAGES = [

@@ -259,6 +259,9 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, by_id: bool =
     docs = docs.select(F.coalesce("doc_id", F.lit(0)).cast("long").alias("doc_id"), "text")
     if by_id:
         docs = docs.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    else:  # dealt out anew, so that no task has more text than others
+        docs = docs.withColumn("place", F.monotonically_increasing_id())
+        docs = docs.repartitionByRange("place").sortWithinPartitions("place").select("doc_id", "text")
     (docs.mapInArrow(_shards(tokenizer_file), _SHARDS).write.parquet(path))
 
 

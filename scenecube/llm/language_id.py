@@ -89,6 +89,8 @@ def _classify(dictionaries):
                 rejected.append(bool((second - first + 1) / second < LEAST_LEAD))
             yield pa.record_batch({"doc_id": batch.column("doc_id"), "lang_pred": pa.array(names, pa.string()),
                                    "score": pa.array(leads, pa.float64()), "rejected": pa.array(rejected, pa.bool_())})
+        # Workers live on between tasks, also of other jobs.
+        _packer.cache_clear()
 
     return run
 

@@ -39,7 +39,7 @@ SHARD_TOKENS = 2_000_000
 FREQUENT = 1 / 20_000
 _SLOTS = 1 << 18
 #: Slots of the table of encoded pieces (a power of two), and the most ids of a piece in it.
-PIECES = 1 << 21
+PIECES = 1 << 20
 PIECE_IDS = 8
 _ALPHANUMERIC = np.array([b < 128 and chr(b).isalnum() for b in range(256)])
 _MARKS = np.array([0x20 < b < 0x7F and not chr(b).isalnum() for b in range(256)])
@@ -243,6 +243,8 @@ def _shards(tokenizer_file: str):
                 yield shard()
         if held:
             yield shard()
+        # Workers live on between tasks, also of other jobs.
+        _encoder.cache_clear()
 
     return run
 

@@ -91,6 +91,8 @@ def _classify(dictionaries):
                                    "score": pa.array(leads, pa.float64()), "rejected": pa.array(rejected, pa.bool_())})
         # Workers live on between tasks, also of other jobs.
         _packer.cache_clear()
+        del packers
+        W.release_memory()
 
     return run
 

@@ -243,10 +243,6 @@ def _shards(tokenizer_file: str):
                 yield shard()
         if held:
             yield shard()
-        # Workers live on between tasks, also of other jobs.
-        _encoder.cache_clear()
-        del encoder
-        W.release_memory()
 
     return run
 

@@ -5,9 +5,10 @@ occurs in any other document, times 0.4 for every step down to a shorter one. Th
 score of a document is the mean logarithm over its words: high for text that the
 rest of the corpus makes likely, low for noise.
 
-Counts cover the whole corpus. They are a table of n-grams split by hash; each
-block of documents sends its distinct n-grams there once, however often a phrase
-occurs in it, and gets their totals back. Texts and n-grams travel compressed.
+Counts cover the whole corpus. Each block of documents gives one row for every
+distinct n-gram in it, however often it occurs there. The rows are added up by
+n-gram, and those that other blocks have too are joined back to the block's texts.
+So the rows grow with the text.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scenecube.llm import words as W
@@ -31,16 +32,6 @@ BLOCK_BYTES = 8 << 20
 _PACKER, _UNPACKER = zstandard.ZstdCompressor(), zstandard.ZstdDecompressor()
 
 
-def _pack(numbers: np.ndarray) -> bytes:
-    """64-bit numbers, compressed with their lowest bytes first, then the next ones: high bytes are mostly zero."""
-    return _PACKER.compress(numbers.view(np.uint8).reshape(-1, 8).T.tobytes())
-
-
-def _unpack(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(_UNPACKER.decompress(packed), np.uint8).reshape(8, -1)
-    return np.ascontiguousarray(planes.T).view(np.int64).ravel()
-
-
 def _pack_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         packed = [_PACKER.compress(text.as_buffer()) if text.is_valid else None for text in batch.column("text")]
@@ -61,73 +52,50 @@ def _block_words(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _grams(hashes: np.ndarray, text: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Starts and hashes of the ``n``-grams within documents."""
+    """Starts and hashes of the ``n``-grams within documents; the empty one stands once before every word."""
+    if n == 0:
+        return np.arange(len(hashes)), np.zeros(len(hashes), np.uint64)
     start = np.flatnonzero(text[:max(0, len(text) - n + 1)] == text[n - 1:])
     return start, W.sequence_hashes(hashes, n)[start]
 
 
-def _cuts(keys: np.ndarray, parts: int) -> np.ndarray:
-    """Where each of ``parts`` equal ranges of hashes begins in sorted ``keys``."""
-    return np.searchsorted((keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32), np.arange(parts + 1))
-
-
-def _collect(order: int, parts: int):
+def _count(order: int):
+    """One row for each distinct n-gram of a block, up to ``order`` words."""
     def run(table: pa.Table) -> pa.Table:
         hashes, text = _block_words(table)
-        block = table.column("block")[0].as_py()
-        rows = []
-        for n in range(1, order + 1):
-            keys, counts = np.unique(_grams(hashes, text, n)[1], return_counts=True)
-            cuts = _cuts(keys, parts)
-            rows += [(p, n, block, _pack(np.diff(keys[a:b], prepend=np.uint64(0))), _pack(counts[a:b]))
-                     for p, (a, b) in enumerate(zip(cuts[:-1], cuts[1:]))]
-        part, n, blocks, keys, counts = zip(*rows)
-        return pa.table({"part": pa.array(part, pa.int32()), "n": pa.array(n, pa.int32()),
-                         "block": pa.array(blocks, pa.int32()), "keys": pa.array(keys, pa.binary()),
-                         "counts": pa.array(counts, pa.binary())})
+        found = [np.unique(_grams(hashes, text, n)[1], return_counts=True) for n in range(order + 1)]
+        grams = np.concatenate([g for g, _ in found]).view(np.int64)
+        block = np.full(len(grams), table.column("block")[0].as_py(), np.int32)
+        return pa.table({"gram": grams, "block": block, "times": np.concatenate([c for _, c in found])})
 
     return run
 
 
-def _add_up(table: pa.Table) -> pa.Table:
-    """Totals of one part of the n-gram table, in the order in which each block sent its n-grams."""
-    sent = [np.cumsum(_unpack(k)) for k in table.column("keys").to_pylist()]
-    counts = np.concatenate([_unpack(c) for c in table.column("counts").to_pylist()])
-    _, place = np.unique(np.concatenate(sent), return_inverse=True)
-    totals = np.bincount(place, weights=counts)[place].astype(np.int64)
-    ends = np.cumsum([len(s) for s in sent])
-    return table.select(["part", "n", "block"]).append_column(
-        "totals", pa.array([_pack(t) for t in np.split(totals, ends[:-1])], pa.binary())).append_column(
-        "words", pa.array(np.full(len(sent), counts.sum())))
-
-
 def _score(order: int):
-    def run(table: pa.Table, totals: pa.Table) -> pa.Table:
+    def run(table: pa.Table, others: pa.Table) -> pa.Table:
         docs, (hashes, text) = table.select(["doc_id"]), _block_words(table)
-        totals = totals.sort_by([("n", "ascending"), ("part", "ascending")])
-        level = totals.column("n").to_numpy()
-        n_all = int(totals.column("words").to_numpy()[level == 1].sum())
+        known = others.column("gram").to_numpy().view(np.uint64)
+        sort = np.argsort(known)
+        known, times = known[sort], others.column("elsewhere").to_numpy()[sort]
         elsewhere = []  # by order and by first word: how often the n-gram occurs in other documents
-        for n in range(1, order + 1):
+        for n in range(order + 1):
             start, grams = _grams(hashes, text, n)
-            _, place = np.unique(grams, return_inverse=True)
-            sent = totals.filter(pa.array(level == n)).column("totals").to_pylist()
-            total = np.concatenate([_unpack(t) for t in sent])[place]
+            grams, place, total = np.unique(grams, return_inverse=True, return_counts=True)
+            _, here, there = np.intersect1d(grams, known, assume_unique=True, return_indices=True)
+            total[here] += times[there]
             _, here, own = np.unique(text[start] * np.int64(len(hashes) + 1) + place, return_inverse=True, return_counts=True)
             elsewhere.append(np.zeros(len(hashes), np.int64))
-            elsewhere[-1][start] = total - own[here]
+            elsewhere[-1][start] = total[place] - own[here]
         n_words = np.bincount(text, minlength=len(docs)) if len(text) else np.zeros(len(docs), np.int64)
-        rest = np.maximum(1, n_all - n_words)[text]
         # Start with a word that occurs nowhere else, then let ever longer n-grams override.
         place = np.arange(len(hashes)) - (np.cumsum(n_words) - n_words)[text]
         longest = np.minimum(place + 1, order)
-        score = np.log(BACKOFF / rest) + (longest - 1) * np.log(BACKOFF)
+        score = np.log(BACKOFF / np.maximum(1, elsewhere[0])) + (longest - 1) * np.log(BACKOFF)
         for n in range(1, order + 1):
             last = np.flatnonzero(place >= n - 1)
-            seen = elsewhere[n - 1][last - n + 1]
+            seen = elsewhere[n][last - n + 1]
             last, seen = last[seen > 0], seen[seen > 0]
-            context = elsewhere[n - 2][last - n + 1] if n > 1 else rest[last]
-            score[last] = np.log(seen / context) + (longest[last] - n) * np.log(BACKOFF)
+            score[last] = np.log(seen / elsewhere[n - 1][last - n + 1]) + (longest[last] - n) * np.log(BACKOFF)
         total = np.bincount(text, weights=score, minlength=len(docs)) if len(text) else np.zeros(len(docs))
         return pa.table({"doc_id": docs.column("doc_id"), "n_words": pa.array(n_words.astype(np.int64)),
                          "log_score": pa.array(total, mask=n_words == 0),
@@ -149,8 +117,8 @@ def backoff_scores(spark: SparkSession, docs: DataFrame, order: int = ORDER) ->
     parts = int(1 + size // BLOCK_BYTES)
     blocks = docs.select(F.pmod(F.xxhash64("doc_id"), F.lit(parts)).cast("int").alias("block"), "doc_id", "text")
     blocks = blocks.mapInArrow(_pack_texts, "block int, doc_id long, packed binary")
-    totals = (blocks.groupBy("block")
-              .applyInArrow(_collect(order, parts), "part int, n int, block int, keys binary, counts binary")
-              .groupBy("part", "n").applyInArrow(_add_up, "part int, n int, block int, totals binary, words long"))
-    return blocks.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(
+    counts = blocks.groupBy("block").applyInArrow(_count(order), "gram long, block int, times long")
+    elsewhere = F.sum("times").over(Window.partitionBy("gram")) - F.col("times")
+    others = counts.select("block", "gram", elsewhere.alias("elsewhere")).where("elsewhere > 0")
+    return blocks.groupBy("block").cogroup(others.groupBy("block")).applyInArrow(
         _score(order), "doc_id long, n_words long, log_score double, mean_log_score double")

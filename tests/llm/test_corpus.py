@@ -222,6 +222,13 @@ def test_scores_prefer_what_other_documents_say(spark):
     assert got[4].log_score is None and got[5].n_words == 0
 
 
+def test_scores_do_not_depend_on_blocks(spark, monkeypatch):
+    docs = _docs(spark, [f"{w} and {w} are here {i}" for i, w in enumerate(["red", "blue", "green", "pink"] * 10)])
+    whole = {r.doc_id: r.log_score for r in lm_score.backoff_scores(spark, docs).collect()}
+    monkeypatch.setattr(lm_score, "BLOCK_BYTES", 100)
+    assert {r.doc_id: r.log_score for r in lm_score.backoff_scores(spark, docs).collect()} == pytest.approx(whole)
+
+
 def test_scores_equal_brute_force_with_two_words_of_context(spark):
     texts = [*_texts(), "red fox ran", "old red fox", "fox ran home", "old red fox ran home"]
     found = [re.findall("[0-9a-z\x80-\U0010ffff]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or "")) for t in texts]

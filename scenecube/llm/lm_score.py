@@ -114,7 +114,8 @@ def _score(order: int):
         elsewhere = []  # by order and by first word: how often the n-gram occurs in other documents
         for n in range(order + 1):
             start, grams = _grams(hashes, text, n)
-            place = np.searchsorted(known, grams)
+            grams, place = np.unique(grams, return_inverse=True)  # sorted, as looking up is faster in order
+            place = np.searchsorted(known, grams)[place]
             _, here, own = np.unique(text[start] * np.int64(len(known) + 1) + place, return_inverse=True, return_counts=True)
             elsewhere.append(np.zeros(len(hashes), np.int64))
             elsewhere[-1][start] = totals[place] - own[here]

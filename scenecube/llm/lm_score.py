@@ -27,7 +27,7 @@ BACKOFF = 0.4
 #: Bytes of text in a block of documents.
 BLOCK_BYTES = 8 << 20
 #: Ranges of n-gram hashes; a block of documents has one row for each.
-RANGES = 1 << 14
+RANGES = 1 << 12
 #: With more blocks than this for each range, ranges get narrower, so that one always fits in a task.
 BLOCKS_PER_RANGE = 8
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from scenecube import session
 from scenecube.operators import archives as AR
+from scenecube.operators import composites as CO
 from scenecube.operators import cube as C
 from scenecube.operators import patches as P
 from scenecube.operators import runs as RU
@@ -299,6 +300,16 @@ def cube_scene_metadata(spark, d):
     return SM.store_scene_metadata(spark, _t(spark, d, "product_xml"), stores.ensure_cube(spark, d))
 
 
+def cube_band_statistics(spark, d):
+    """Range, mean, spread and percentiles of every band over all stored images, late arrivals included."""
+    return CO.band_statistics(C.read_cube(spark, stores.ensure_cube(spark, d, with_arrivals=True)))
+
+
+def cube_composite(spark, d):
+    """The median of each pixel over every calendar quarter, late arrivals included."""
+    return CO.quarterly_medians(C.read_cube(spark, stores.ensure_cube(spark, d, with_arrivals=True)))
+
+
 def cube_scan(spark, d, tile: str = HOT_TILE, year: int = DEFAULT_YEAR, band_group: str = DEFAULT_GROUP):
     """Planes of one tile, year and group (default: the hot tile, 2024, 10 m bands)."""
     return C.cube_scan(spark, stores.ensure_cube(spark, d), tile, year, band_group)

@@ -21,30 +21,36 @@ from scenecube.sources import tables
 LAYOUT_VERSION = "3"
 
 
-def _materialise(spark: SparkSession, kind: str, folder: str, inputs, build) -> str:
-    key = f"{tables.fingerprint(spark, folder, inputs)}-v{LAYOUT_VERSION}"
-    base = session.stable_dir(spark, kind)
-    final = f"{base}/{key}"
+def build_once(spark: SparkSession, final: str, build) -> str:
+    """Runs ``build(folder)`` unless ``final`` is complete, and moves its folder there; returns ``final``."""
     if fs.exists(spark, f"{final}/_COMPLETE"):
         return final
+    base, key = final.rsplit("/", 1)
     staging = f"{base}/.building-{key}-{uuid.uuid4().hex[:8]}"
     build(staging)
     fs.write_text(spark, f"{staging}/_COMPLETE", key)
     if not fs.rename(spark, staging, final) and not fs.exists(spark, f"{final}/_COMPLETE"):
-        raise RuntimeError(f"could not publish {kind} store at {final}")
+        raise RuntimeError(f"could not publish {final}")
     return final
 
 
-def ensure_cube(spark: SparkSession, folder: str) -> str:
-    """Root of the cube built from ``band_rasters`` and ``band_layout`` of ``folder``."""
+def _materialise(spark: SparkSession, kind: str, folder: str, inputs, build) -> str:
+    key = f"{tables.fingerprint(spark, folder, inputs)}-v{LAYOUT_VERSION}"
+    return build_once(spark, f"{session.stable_dir(spark, kind)}/{key}", build)
+
+
+def ensure_cube(spark: SparkSession, folder: str, with_arrivals: bool = False) -> str:
+    """Root of the cube built from ``band_rasters`` (and ``raster_arrivals``) and ``band_layout`` of ``folder``."""
     from scenecube.operators import cube as C
+    images = ["band_rasters", "raster_arrivals"] if with_arrivals else ["band_rasters"]
 
     def build(root):
         rasters = tables.load_rasters(spark, folder)
-        layout = tables.load(spark, folder, "band_layout")
-        C.cube_write(spark, rasters, layout, root)
+        for name in images[1:]:
+            rasters = rasters.unionByName(tables.load(spark, folder, name))
+        C.cube_write(spark, rasters, tables.load(spark, folder, "band_layout"), root)
 
-    return _materialise(spark, "cube", folder, ["band_rasters", "band_layout"], build)
+    return _materialise(spark, "cube", folder, [*images, "band_layout"], build)
 
 
 def ensure_scene_store(spark: SparkSession, folder: str) -> str:

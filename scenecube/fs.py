@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import os
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -67,3 +72,22 @@ def open_input(path: str):
     from pyarrow import fs as pafs
     filesystem, inner = pafs.FileSystem.from_uri(path)
     return filesystem.open_input_file(inner)
+
+
+@contextmanager
+def whole_file(path: str) -> Iterator:
+    """A binary file for writing, at a local path or URI, that gets its name only when it is complete.
+
+    It then replaces an older one. Used inside tasks, like :func:`open_input`; data can only be appended.
+    """
+    from pyarrow import fs as pafs
+    filesystem, inner = pafs.FileSystem.from_uri(path) if "://" in path else (pafs.LocalFileSystem(), path)
+    partial = f"{inner}.part-{uuid.uuid4().hex[:8]}"
+    filesystem.create_dir(os.path.dirname(inner), recursive=True)
+    try:
+        with filesystem.open_output_stream(partial) as out:
+            yield out
+    except BaseException:
+        filesystem.delete_file(partial)
+        raise
+    filesystem.move(partial, inner)

@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 
 from scenecube import fs
 from scenecube.functions import arrays
+from scenecube.operators import swap
 from scenecube.operators.common import bounded_broadcast
 from scenecube.sources import rasters as R
 from scenecube.sources.images import planes_of_files
@@ -234,6 +235,7 @@ def cube_append(spark: SparkSession, rasters: DataFrame, layout: DataFrame, root
     time whose ``_times`` row is missing are not written twice, and keep their
     index. A rerun after success changes nothing.
     """
+    swap.finish_replacing(spark, root)
     stored = read_times(spark, root)
     images = R.image_catalog(rasters, layout)
     georef_new = georef_table(images)

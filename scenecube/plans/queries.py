@@ -18,6 +18,8 @@ from scenecube.operators import archives as AR
 from scenecube.operators import composites as CO
 from scenecube.operators import cube as C
 from scenecube.operators import patches as P
+from scenecube.operators import publish as PU
+from scenecube.operators import reprocess as RP
 from scenecube.operators import runs as RU
 from scenecube.operators import scene_metadata as SM
 from scenecube.operators import scene_store as SS
@@ -310,6 +312,25 @@ def cube_composite(spark, d):
     return CO.quarterly_medians(C.read_cube(spark, stores.ensure_cube(spark, d, with_arrivals=True)))
 
 
+def cube_reprocess(spark, d):
+    """A cube of the lowest product names, then brought up to date with the newest version of each scene."""
+    rasters, layout = _t(spark, d, "band_rasters").unionByName(_t(spark, d, "raster_arrivals")), _layout(spark, d)
+    root = session.work_dir(spark, "cube_reprocess")
+    C.cube_write(spark, rasters, layout, root)
+    key = ["tile", "band_group", "sensing_time"]
+    changes = RP.cube_reprocess(spark, rasters, layout, root).select(*key, "previous_product")
+    return C.read_cube(spark, root).join(changes, key, "left").select(
+        "tile", "year", "band_group", "sensing_time", "band", "cy", "cx", "product",
+        F.coalesce("previous_product", "product").alias("previous_product"), "time_idx", "h", "w", "pixels")
+
+
+def cube_archive_publish(spark, d):
+    """The cube as zip archives of plain pixel chunks; returns the index of the chunks."""
+    planes = C.read_cube(spark, stores.ensure_cube(spark, d))
+    return PU.publish_archives(spark, planes, session.work_dir(spark, "published")).select(
+        "archive", "member", "n_times", "size", "crc32", "data_offset")
+
+
 def cube_scan(spark, d, tile: str = HOT_TILE, year: int = DEFAULT_YEAR, band_group: str = DEFAULT_GROUP):
     """Planes of one tile, year and group (default: the hot tile, 2024, 10 m bands)."""
     return C.cube_scan(spark, stores.ensure_cube(spark, d), tile, year, band_group)

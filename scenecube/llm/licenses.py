@@ -27,9 +27,12 @@ _FILTER_BITS = 16
 #: What stands before the name of a licence.
 _LEADS = ("Licensed under", "Released under", "Distributed under", "under")
 
+#: Names that also mean an institution: they need more than "under" before them.
+_AMBIGUOUS = {"MIT", "the MIT"}
+
 #: Names of licences as they follow "under", by SPDX name; a name without a version stands for any.
 _NAMES = {
-    "MIT": ["the MIT License", "the MIT", "an MIT license", "MIT"],
+    "MIT": ["the MIT License", "the MIT licence", "the MIT", "an MIT license", "MIT"],
     "MIT-0": ["the MIT-0", "MIT-0", "the MIT No Attribution License"],
     "ISC": ["the ISC License", "the ISC", "an ISC license", "ISC"],
     "Apache": ["the Apache License", "an Apache license", "the Apache Software License"],
@@ -114,7 +117,8 @@ for _kind, _name, _v in (("program", "GPL", "2.0"), ("program", "GPL", "3.0"), (
         f"as published by the Free Software Foundation, either version {_v.removesuffix('.0')} of the License")
 
 #: Notices as authors write them, by SPDX name.
-NOTICES = {name: [*_SENTENCES.get(name, []), *(f"{lead} {n}" for n in _NAMES.get(name, []) for lead in _LEADS),
+NOTICES = {name: [*_SENTENCES.get(name, []), *(f"{lead} {n}" for n in _NAMES.get(name, []) for lead in _LEADS
+                                                if lead != "under" or n not in _AMBIGUOUS),
                   *([f"SPDX-License-Identifier: {name}"] if name != "All-rights-reserved" else [])]
            for name in {**_SENTENCES, **_NAMES}}
 

@@ -280,6 +280,12 @@ def test_usual_wordings_of_licence_notices(spark, text, name, first, size):
     assert [(r.doc_id, r.license, r.first_word, r.n_words, r.contained) for r in got] == [(0, name, first, size, 1.0)]
 
 
+def test_an_institution_is_no_licence(spark):
+    texts = ["She studied under MIT professor Ann Lee and under the MIT president.", "It is free under the MIT licence.", "Released under MIT."]
+    assert [(r.doc_id, r.license, r.first_word) for r in licenses.find_licenses(spark, _docs(spark, texts)).collect()] == [
+        (1, "MIT", 3), (2, "MIT", 0)]
+
+
 def test_copies_of_a_licence_notice_in_a_row_are_all_found(spark):
     line = "This work is licensed under the GNU General Public License, version 3."
     got = licenses.find_licenses(spark, _docs(spark, [f"{line} {line}", f"x {line}\n{line} y {line}"])).collect()

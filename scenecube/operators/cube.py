@@ -180,14 +180,23 @@ def write_planes(planes: DataFrame, root: str, mode: str = "append") -> None:
      .write.mode(mode).option("maxRecordsPerFile", PLANES_PER_FILE).partitionBy(*PARTITION_COLS).parquet(root))
 
 
+# Pixels per task and file of a compacted cube, 1 GiB before compression.
+COMPACTED_PIXELS = 1 << 28
+
+
 def write_compacted(planes: DataFrame, root: str) -> None:
-    """Writes planes with one file per tile, year, band group and time chunk.
+    """Writes planes with one file per tile, year, band group and time chunk, or several if it is large.
 
     Spatial chunks are sorted within the file instead of having folders of their own, so
-    that a reader of one chunk still skips the row groups of the others.
+    that a reader of one chunk still skips the row groups of the others. A time chunk above
+    ``COMPACTED_PIXELS`` is dealt out by spatial chunk, so tasks stay alike for images of any size.
     """
     folders = ["tile", "year", "band_group"]
-    (planes.repartition(*folders, "ct").sortWithinPartitions(*folders, "ct", "cy", "cx", "time_idx", "band_idx")
+    parts = planes.groupBy(*folders, "ct").agg(
+        F.ceil(F.sum(F.col("h").cast("bigint") * F.col("w")) / COMPACTED_PIXELS).alias("_parts"))
+    part = F.pmod(F.xxhash64("cy", "cx"), F.col("_parts"))
+    (planes.join(parts, [*folders, "ct"]).repartition(*folders, "ct", part).drop("_parts")
+     .sortWithinPartitions(*folders, "ct", "cy", "cx", "time_idx", "band_idx")
      .write.mode("errorifexists").partitionBy(*folders).parquet(root))
 
 

@@ -56,3 +56,19 @@ def test_rewritten_cube_has_fewer_files_and_the_same_values(spark, data_root, tm
     assert files(new) < planes
     values = lambda root: C.read_cube(spark, root).select(F.explode("pixels").alias("v")).agg(F.count("v"), F.sum("v")).first()
     assert values(new) == values(old)
+
+
+def test_large_time_chunks_are_split(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(C, "COMPACTED_PIXELS", 8)
+    planes = spark.range(64).selectExpr(
+        "'35VLH' AS tile", "2024 AS year", "'G' AS band_group", "0 AS ct", "int(id % 8) AS cy", "int(id div 8) AS cx", "0 AS time_idx",
+        "0 AS band_idx", "2 AS h", "1 AS w", "array(int(id), 7) AS pixels")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # else these few rows share a task
+    try:
+        C.write_compacted(planes, str(tmp_path / "cube"))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    files = spark.read.parquet(str(tmp_path / "cube")).groupBy(F.input_file_name()).agg(F.count("*").alias("n")).collect()
+    assert len(files) > 1 and sum(f.n for f in files) == 64
+    back = spark.read.parquet(str(tmp_path / "cube")).select(*planes.columns)
+    assert back.exceptAll(planes).isEmpty() and planes.exceptAll(back).isEmpty()

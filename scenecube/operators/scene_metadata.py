@@ -28,14 +28,23 @@ def plane_statistics(spark: SparkSession, root: str) -> DataFrame:
     new = [(r.tile, r.year) for r in times.select("tile", "year").distinct().collect()]
     if new:
         planes = C.read_cube(spark, root, tile_years=new, columns=[*_TIME, "band", "cy", "cx", "pixels"])
-        (planes.join(times, _TIME, "left_semi").select(
-            *_TIME, "band", "cy", "cx",
-            (F.size("pixels") - F.size(F.array_remove("pixels", NO_DATA))).cast("bigint").alias("nodata_pixels"),
-            F.array_min("pixels").alias("min_value"), F.array_max("pixels").alias("max_value"))
-         .write.mode("append").parquet(path))
+        measure_planes(planes, times).write.mode("append").parquet(path)
     return spark.read.parquet(path)
 
 
+def measure_planes(planes: DataFrame, times: DataFrame) -> DataFrame:
+    """Number of no-data pixels and range of values of each plane of ``times``.
+
+    Planes are measured where they are read. An inner join keeps it so: Spark would move a
+    semi-join below the measures and shuffle the pixels for it.
+    """
+    measured = planes.select(
+        *_TIME, "band", "cy", "cx",
+        (F.size("pixels") - F.size(F.array_remove("pixels", NO_DATA))).cast("bigint").alias("nodata_pixels"),
+        F.array_min("pixels").alias("min_value"), F.array_max("pixels").alias("max_value"))
+    return measured.join(times.distinct(), _TIME)
+
+
 def store_scene_metadata(spark: SparkSession, xml: DataFrame, root: str) -> DataFrame:
     """Writes and returns one row per time of the cube at ``root`` with its product's metadata.
 

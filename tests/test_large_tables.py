@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from scenecube.operators import cube as C
 from scenecube.operators import scene_metadata as SM
 
 
@@ -27,6 +29,18 @@ def _planes(spark):
     return spark.createDataFrame(planes.collect(), planes.schema)
 
 
+def test_rechunked_planes_lie_in_the_task_of_their_file(spark, spread, tmp_path):
+    georef = spark.createDataFrame([("35VLH", 2024, "G", 4, 4)], "tile string, year int, band_group string, height int, width int")
+    planes = C.rechunk(_planes(spark), georef, 3, 3, {"G": 4})
+    places = [(r.ct, r.task) for r in planes.select("ct", F.spark_partition_id().alias("task")).collect()]
+    assert len(places) == 32 and len(set(places)) == 2
+    C.write_compacted(planes, str(tmp_path / "cube"), gathered=True)
+    back = spark.read.parquet(str(tmp_path / "cube"))
+    assert back.select(F.input_file_name()).distinct().count() == 2
+    values = lambda df: df.select(F.explode("pixels").alias("v")).agg(F.count("v"), F.sum("v")).first()
+    assert values(back) == values(_planes(spark))
+
+
 def test_planes_are_measured_where_they_are_read(spark, spread):
     planes = _planes(spark)
     found = SM.measure_planes(planes, planes.filter("time_idx < 2").select("tile", "year", "band_group", "sensing_time"))

@@ -23,7 +23,7 @@ from scenecube import fs
 from scenecube.operators import cube as C
 from scenecube.operators import scene_store as SS
 from scenecube.operators import search, series
-from scenecube.operators.common import bounded_broadcast
+from scenecube.operators.common import bounded_broadcast, stored_once
 from scenecube.plans import jobs
 from scenecube.plans.stores import build_once
 
@@ -52,6 +52,16 @@ def _version(df: DataFrame) -> str:
     return f"{n}-{int(total or 0) & (1 << 64) - 1:016x}{(mixed or 0) & (1 << 64) - 1:016x}"
 
 
+def images_of(rasters: DataFrame, products: DataFrame) -> DataFrame:
+    """The images of ``products``, which still know their place in their files.
+
+    Copies of an image are found by that place, so that images need no shuffle for it. A join on a
+    shared column name would hide it.
+    """
+    wanted = bounded_broadcast(products.select(F.col("product").alias("_wanted")))
+    return rasters.join(wanted, F.col("product") == F.col("_wanted"), "left_semi")
+
+
 def dataset_build(spark: SparkSession, items: DataFrame, objects: DataFrame, rasters: DataFrame, xml: DataFrame,
                   layout: DataFrame, tiles, year_start: int, year_end: int, root: str,
                   source_roots: dict | None = None, retries: int = 3) -> DataFrame:
@@ -70,15 +80,15 @@ def dataset_build(spark: SparkSession, items: DataFrame, objects: DataFrame, ras
     there = manifest.join(ledger.withColumn("_copied", F.lit(1)), ["item_id", "key", "size"], "left")
     counts = there.groupBy("item_id").agg(F.count("*").alias("objects"), F.sum("size").alias("bytes"),
                                           (F.count("*") == F.count("_copied")).alias("whole"))
-    products = counts.filter("whole").select(F.concat("item_id", F.lit(".SAFE")).alias("product"))
-    ready = rasters.join(bounded_broadcast(products), "product", "left_semi")
+    counts = stored_once(counts, "copied-items")
+    ready = images_of(rasters, counts.filter("whole").select(F.concat("item_id", F.lit(".SAFE")).alias("product")))
 
     C.cube_append(spark, ready, layout, f"{root}/cube")
     times = C.read_times(spark, f"{root}/cube")
-    groups = SS.kept_groups(ready, xml, layout).select("product", "band_group")
+    groups = stored_once(SS.kept_groups(ready, xml, layout).select("product", "band_group").distinct(), "stack-groups")
 
     def write_stacks(folder: str) -> None:
-        groups.distinct().write.parquet(f"{folder}/groups")
+        groups.write.parquet(f"{folder}/groups")
         SS.scene_store_write(spark, ready, xml, layout, folder)
 
     def pack(folder: str) -> None:
